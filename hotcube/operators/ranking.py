@@ -39,16 +39,26 @@ def rank_cells(scores: DataFrame, k: int = 50, ascending: bool = False) -> DataF
     return best.withColumn("rank", (F.row_number().over(w) - 1).cast("int"))
 
 
-def rank_within(scores: DataFrame, group: Sequence[str], k: int, ascending: bool = False, start: int = 0) -> DataFrame:
+def rank_within(
+    scores: DataFrame,
+    group: Sequence[str],
+    k: int,
+    ascending: bool = False,
+    start: int = 0,
+    order: Sequence[Column] | None = None,
+) -> DataFrame:
     """Top ``k`` per group with ``rank`` from ``start``.
 
     ``row_number() <= k`` per partition is planned with a partial group limit
-    before the shuffle, so no group ships more than ``k`` rows per task.
+    before the shuffle, so no group ships more than ``k`` rows per task.  The
+    default order is by score; rows with a null score are left out.
     """
-    w = Window.partitionBy(*group).orderBy(*score_order(ascending))
+    if order is None:
+        scores = scores.where(F.col("z").isNotNull())
+        order = score_order(ascending)
+    w = Window.partitionBy(*group).orderBy(*order)
     return (
-        scores.where(F.col("z").isNotNull())
-        .withColumn("_rn", F.row_number().over(w))
+        scores.withColumn("_rn", F.row_number().over(w))
         .where(F.col("_rn") <= k)
         .withColumn("rank", (F.col("_rn") - 1 + start).cast("int"))
         .drop("_rn")

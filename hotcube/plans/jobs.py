@@ -330,3 +330,122 @@ def hotspots_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_hotspot_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """As-of-day sparse top-10 reports for every day of the month."""
     return analyses.daily_hotspot_reports(pickup_counts(spark, data_dir))
+
+
+# ---- ingestion and data quality ------------------------------------------------------------
+
+
+def trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed pickup table (partitioned by day) written and read back; rejects go to quarantine.
+
+    Outputs live under the checkpoint folder at fixed paths, so running the job
+    again replaces them.
+    """
+    from hotcube.plans.ingest import ingest_trips, read_typed
+    from hotcube.session import checkpoint_root
+
+    root = f"{checkpoint_root(spark)}/trip-ingest"
+    typed_path, _ = ingest_trips(trips_table(spark, data_dir), f"{root}/pickups", f"{root}/quarantine")
+    return read_typed(spark, typed_path)
+
+
+def trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected trip rows with the reason of their first failing check."""
+    from hotcube.operators.quality import quarantine
+
+    return quarantine(trips_table(spark, data_dir))
+
+
+def trip_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip rows per parsing and envelope outcome."""
+    from hotcube.operators.quality import parse_outcomes
+
+    return parse_outcomes(trips_table(spark, data_dir))
+
+
+def duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip rows occurring more than once, with their number of copies."""
+    from hotcube.operators.quality import duplicate_rows
+    from hotcube.sources.trips import TRIP_COLUMNS
+
+    return duplicate_rows(trips_table(spark, data_dir).select(*TRIP_COLUMNS))
+
+
+# ---- text sinks ------------------------------------------------------------------------------
+
+
+def sink_hotspot_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense top 50 written as ``lat, lon, time_step, z`` lines, then read back."""
+    from hotcube.session import run_folder
+    from hotcube.sources import text
+
+    path = text.write_short_ranking(hotspots_dense(spark, data_dir), text.hotspot_line(), run_folder(spark, "hotspot-lines"))
+    return text.parse_hotspot_lines(text.read_lines_in_order(spark, path))
+
+
+def sink_hotspot_tuples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sparse top 50 written as ``(lon,lat,time_step,z)`` lines, then read back."""
+    from hotcube.session import run_folder
+    from hotcube.sources import text
+
+    path = text.write_short_ranking(hotspots_sparse(spark, data_dir), text.hotspot_tuple(), run_folder(spark, "hotspot-tuples"))
+    return text.parse_hotspot_tuples(text.read_lines_in_order(spark, path))
+
+
+def sink_full_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scored candidate cell written best first as tuples, then read back with positions."""
+    from hotcube.session import run_folder
+    from hotcube.sources import text
+
+    g = DEFAULT_GRID
+    scored = pickup_scores(spark, data_dir).where(F.col("z").isNotNull()).select(
+        "cx",
+        "cy",
+        "t",
+        "z",
+        cell_corner(F.col("cx"), g.x0, g.size).alias("lon"),
+        cell_corner(F.col("cy"), g.y0, g.size).alias("lat"),
+        (F.col("t") - 1).alias("time_step"),
+    )
+    path = text.write_sorted_lines(scored, ranking.score_order(), text.hotspot_tuple(), run_folder(spark, "full-ranking"))
+    return text.parse_hotspot_tuples(text.read_lines_in_order(spark, path), position="position")
+
+
+# ---- zones and range queries ---------------------------------------------------------------
+
+# Bucket side (degrees) for joining points to zones and query windows.
+RECT_BUCKET = 0.01
+RECT_ORIGIN = (DEFAULT_GRID.x0, DEFAULT_GRID.y0)
+
+
+def zone_point_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed pickups per zone and day by closed point-in-rectangle test (overlaps count in each)."""
+    from hotcube.operators.spatial_join import count_points_in_rects, weighted_points
+
+    zones = table(spark, data_dir, "zones").select("zone_id", "x1", "y1", "x2", "y2")
+    pts = weighted_points(pickup_points(spark, data_dir))
+    return count_points_in_rects(pts, zones, ("zone_id",), RECT_ORIGIN, RECT_BUCKET).select("zone_id", "t", "n")
+
+
+def zone_daily_top(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Per day, the ``k`` zones with the most pickups (ties by zone id), ranked from 1."""
+    from hotcube.functions.parsing import strip_blank
+
+    counts = zone_point_counts(spark, data_dir)
+    top = ranking.rank_within(counts, ("t",), k, start=1, order=[F.col("n").desc(), F.col("zone_id").asc()])
+    names = table(spark, data_dir, "zones").select("zone_id", strip_blank("zone_name").alias("zone_name"))
+    return top.join(names, "zone_id", "left").select("t", "rank", "zone_id", "zone_name", "n")
+
+
+def window_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups per query window and requested day (null day: any day); 0 when none match."""
+    from hotcube.operators.spatial_join import count_points_in_rects, weighted_points
+
+    windows = table(spark, data_dir, "query_windows").select("window_id", "x1", "y1", "x2", "y2", "day")
+    pts = weighted_points(pickup_points(spark, data_dir))
+    wanted_day = F.col("day").isNull() | (F.col("t") == F.col("day"))
+    matched = count_points_in_rects(pts, windows, ("window_id",), RECT_ORIGIN, RECT_BUCKET, match=wanted_day, rect_extra=("day",))
+    per_window = matched.groupBy("window_id").agg(F.sum("n").alias("points"))
+    return windows.select("window_id").join(per_window, "window_id", "left").select(
+        "window_id", F.coalesce("points", F.lit(0)).cast("bigint").alias("points")
+    )

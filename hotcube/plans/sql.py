@@ -141,3 +141,21 @@ CUMULATIVE_CELLS_SQL = f"""{RECT_COUNTS_SQL}, per AS (SELECT t, count(*) AS cell
 SELECT CAST(d.t AS INTEGER) AS t, CAST(coalesce(p.cells, 0) AS BIGINT) AS cells,
        CAST(sum(coalesce(p.cells, 0)) OVER (ORDER BY d.t) AS BIGINT) AS running
 FROM range(1, 32) d(t) LEFT JOIN per p ON p.t = d.t"""
+
+# Zones: parsed pickups (no envelope filter) per zone and day, closed rectangles.
+ZONE_COUNTS_SQL = f"""WITH {PARSED_PICKUPS_SQL},
+zone_counts AS (
+  SELECT z.zone_id, p.t, CAST(count(*) AS BIGINT) AS n
+  FROM points p JOIN zones z ON p.lon BETWEEN z.x1 AND z.x2 AND p.lat BETWEEN z.y1 AND z.y2
+  GROUP BY z.zone_id, p.t
+)"""
+ZONE_POINT_COUNTS_SQL = f"{ZONE_COUNTS_SQL} SELECT zone_id, t, n FROM zone_counts"
+ZONE_DAILY_TOP_SQL = f"""{ZONE_COUNTS_SQL},
+ranked AS (SELECT t, CAST(row_number() OVER (PARTITION BY t ORDER BY n DESC, zone_id) AS INTEGER) AS rank, zone_id, n FROM zone_counts)
+SELECT r.t, r.rank, r.zone_id, trim(z.zone_name, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) AS zone_name, r.n
+FROM ranked r JOIN zones z USING (zone_id) WHERE r.rank <= 5"""
+WINDOW_RANGE_COUNTS_SQL = f"""WITH {PARSED_PICKUPS_SQL}
+SELECT w.window_id, CAST(count(p.t) AS BIGINT) AS points
+FROM query_windows w LEFT JOIN points p
+  ON p.lon BETWEEN w.x1 AND w.x2 AND p.lat BETWEEN w.y1 AND w.y2 AND (w.day IS NULL OR p.t = w.day)
+GROUP BY w.window_id"""
