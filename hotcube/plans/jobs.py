@@ -449,3 +449,63 @@ def window_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.select("window_id").join(per_window, "window_id", "left").select(
         "window_id", F.coalesce("points", F.lit(0)).cast("bigint").alias("points")
     )
+
+
+# ---- clusters, trends, forecasts and sketches -----------------------------------------------
+
+
+def hotspot_clusters(spark: SparkSession, data_dir: str, z0: float = 2.58) -> DataFrame:
+    """Connected space-time clusters of cube cells with ``z >= z0``."""
+    from hotcube.operators.clusters import connected_clusters
+
+    hot = pickup_dense_scores(spark, data_dir).where(F.col("z") >= z0).select("cx", "cy", "t")
+    return connected_clusters(hot)
+
+
+def emerging_hotspot_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mann-Kendall trend of each occupied planar cell's daily Gi* over the month."""
+    from hotcube.operators.trends import mann_kendall
+    from hotcube.session import materialize
+
+    counts = materialize(pickup_counts(spark, data_dir))
+    occupied = counts.select("cx", "cy").distinct()
+    scores = stats.dense_scores(spark, counts).join(occupied, ["cx", "cy"], "left_semi")
+    return mann_kendall(scores)
+
+
+def cell_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily pickups per cell for days 25..31, learned from days 1..24."""
+    from hotcube.operators.trends import weekly_median_forecast
+
+    return weekly_median_forecast(pickup_counts(spark, data_dir), train_steps=24, horizon_end=DEFAULT_GRID.steps)
+
+
+def approx_distinct_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of occupied cube cells (HyperLogLog++)."""
+    from hotcube.operators.sketches import approx_distinct_cells as estimate
+
+    return estimate(analyses.grid_points(pickup_points(spark, data_dir)))
+
+
+def approx_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 0.5, 0.9 and 0.99 quantiles of pickups per occupied cell."""
+    from hotcube.operators.sketches import approx_count_quantiles as quantiles
+
+    return quantiles(pickup_counts(spark, data_dir))
+
+
+def approx_heavy_cells(spark: SparkSession, data_dir: str, phi: float = 0.001) -> DataFrame:
+    """Cells holding at least about ``phi`` of the envelope pickups (Misra-Gries)."""
+    from hotcube.operators.sketches import approx_heavy_cells as heavy
+
+    return heavy(analyses.grid_points(pickup_points(spark, data_dir)), phi)
+
+
+def hotspots_sampled(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    """Sparse Gi* top 50 estimated from a Bernoulli sample of the trip rows.
+
+    Gi* is unchanged when every count is scaled by the same factor, so the
+    sample's scores estimate the full table's without rescaling.
+    """
+    sample = trips_table(spark, data_dir).sample(fraction=fraction, seed=seed)
+    return analyses.hotspots_sparse(analyses.point_counts(analyses.trip_points(sample)))
