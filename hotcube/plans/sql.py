@@ -60,10 +60,14 @@ cube AS (
 filled AS (
   SELECT c.cx, c.cy, c.t, coalesce(k.n, 0) AS n FROM cube c LEFT JOIN counts k USING (cx, cy, t)
 ),
+offsets AS (
+  SELECT CAST(dx AS INTEGER) AS dx, CAST(dy AS INTEGER) AS dy, CAST(dt AS INTEGER) AS dt
+  FROM range(-1, 2) r1(dx), range(-1, 2) r2(dy), range(-1, 2) r3(dt)
+),
 hood AS (
   SELECT a.cx, a.cy, a.t, CAST(sum(b.n) AS BIGINT) AS s, CAST(count(*) AS BIGINT) AS w
-  FROM cube a JOIN filled b
-    ON b.cx BETWEEN a.cx - 1 AND a.cx + 1 AND b.cy BETWEEN a.cy - 1 AND a.cy + 1 AND b.t BETWEEN a.t - 1 AND a.t + 1
+  FROM cube a CROSS JOIN offsets o
+  JOIN filled b ON b.cx = a.cx + o.dx AND b.cy = a.cy + o.dy AND b.t = a.t + o.dt
   GROUP BY a.cx, a.cy, a.t
 ),
 scores AS (
@@ -111,7 +115,7 @@ CELL_ORIGIN_SQL = f"""{PREFIX} SELECT cx, cy, t, cx * 0.01e0 + -74.25e0 AS lon,
 DAILY_POINT_COUNTS_SQL = f"""{PREFIX} SELECT CAST(d.t AS INTEGER) AS t, CAST(count(e.t) AS BIGINT) AS points
 FROM range(1, 32) d(t) LEFT JOIN env e ON e.t = d.t GROUP BY d.t"""
 CELL_NEIGHBOURS_SQL = f"""{PREFIX} SELECT k.cx, k.cy, k.t, c.cx AS ncx, c.cy AS ncy, c.t AS nt
-FROM counts k JOIN cube c ON c.cx BETWEEN k.cx - 1 AND k.cx + 1 AND c.cy BETWEEN k.cy - 1 AND k.cy + 1 AND c.t BETWEEN k.t - 1 AND k.t + 1"""
+FROM counts k CROSS JOIN offsets o JOIN cube c ON c.cx = k.cx + o.dx AND c.cy = k.cy + o.dy AND c.t = k.t + o.dt"""
 SPACE_TIME_CUBE_SQL = f"{PREFIX} SELECT cx, cy, t FROM cube"
 NEIGHBOUR_WEIGHT_SQL = f"{PREFIX} SELECT cx, cy, t, w FROM scores"
 GRID_CELLS_LIST_SQL = "SELECT CAST(x AS INTEGER) AS cx, CAST(y AS INTEGER) AS cy FROM range(55) r1(x), range(40) r2(y)"
