@@ -163,3 +163,215 @@ SELECT w.window_id, CAST(count(p.t) AS BIGINT) AS points
 FROM query_windows w LEFT JOIN points p
   ON p.lon BETWEEN w.x1 AND w.x2 AND p.lat BETWEEN w.y1 AND w.y2 AND (w.day IS NULL OR p.t = w.day)
 GROUP BY w.window_id"""
+
+
+def _parsed(time_col: str, lon_col: str, lat_col: str, step_sql: str) -> str:
+    """Parsed points with a custom step expression over ``ts``."""
+    blanks = "' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)"
+    dec = "'[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?'"
+    return f"""
+parsed AS (
+  SELECT
+    CASE WHEN regexp_full_match({time_col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+         THEN try_strptime({time_col}, '%Y-%m-%d %H:%M:%S') END AS ts,
+    CASE WHEN regexp_full_match(trim({lon_col}, {blanks}), {dec}) THEN TRY_CAST(trim({lon_col}, {blanks}) AS DOUBLE) END AS lon,
+    CASE WHEN regexp_full_match(trim({lat_col}, {blanks}), {dec}) THEN TRY_CAST(trim({lat_col}, {blanks}) AS DOUBLE) END AS lat
+  FROM trips
+),
+points AS (
+  SELECT lon, lat, CAST({step_sql} AS INTEGER) AS t FROM parsed
+  WHERE ts IS NOT NULL AND lon IS NOT NULL AND lat IS NOT NULL
+)"""
+
+
+def _sparse_top(size: str = "0.01e0", nx: int = 55, ny: int = 40, steps: int = 31, step_sql: str = "day(ts)",
+                fields: tuple[str, str, str] = ("tpep_pickup_datetime", "pickup_longitude", "pickup_latitude"), k: int = 50) -> str:
+    """Sparse Gi* top k on the default envelope: candidates gathered from the 27 offsets of occupied cells."""
+    n_cells = nx * ny * steps
+    return f"""WITH {_parsed(*fields, step_sql)},
+cells AS (
+  SELECT CAST(least(floor((lon - -74.25e0) / {size}), {nx - 1}) AS INTEGER) AS cx,
+         CAST(least(floor((lat - 40.5e0) / {size}), {ny - 1}) AS INTEGER) AS cy, t
+  FROM points WHERE lon BETWEEN -74.25e0 AND -73.7e0 AND lat BETWEEN 40.5e0 AND 40.9e0 AND t BETWEEN 1 AND {steps}
+),
+counts AS (SELECT cx, cy, t, CAST(count(*) AS BIGINT) AS n FROM cells GROUP BY cx, cy, t),
+moments AS (
+  SELECT CAST(sum(n) AS DOUBLE) / {n_cells} AS m,
+         sqrt(greatest(CAST(sum(n * n) AS DOUBLE) / {n_cells} - (CAST(sum(n) AS DOUBLE) / {n_cells}) * (CAST(sum(n) AS DOUBLE) / {n_cells}), 0)) AS sd
+  FROM counts
+),
+offsets AS (
+  SELECT CAST(dx AS INTEGER) AS dx, CAST(dy AS INTEGER) AS dy, CAST(dt AS INTEGER) AS dt
+  FROM range(-1, 2) r1(dx), range(-1, 2) r2(dy), range(-1, 2) r3(dt)
+),
+cand AS (
+  SELECT DISTINCT k.cx + o.dx AS cx, k.cy + o.dy AS cy, k.t + o.dt AS t FROM counts k, offsets o
+  WHERE k.cx + o.dx BETWEEN 0 AND {nx - 1} AND k.cy + o.dy BETWEEN 0 AND {ny - 1} AND k.t + o.dt BETWEEN 1 AND {steps}
+),
+hood AS (
+  SELECT c.cx, c.cy, c.t, CAST(sum(coalesce(k.n, 0)) AS BIGINT) AS s, CAST(count(*) AS BIGINT) AS w
+  FROM cand c CROSS JOIN offsets o
+  LEFT JOIN counts k ON k.cx = c.cx + o.dx AND k.cy = c.cy + o.dy AND k.t = c.t + o.dt
+  WHERE c.cx + o.dx BETWEEN 0 AND {nx - 1} AND c.cy + o.dy BETWEEN 0 AND {ny - 1} AND c.t + o.dt BETWEEN 1 AND {steps}
+  GROUP BY c.cx, c.cy, c.t
+),
+scores AS (
+  SELECT h.cx, h.cy, h.t,
+         CASE WHEN m.sd > 0 THEN (h.s - m.m * h.w) / (m.sd * sqrt(CAST(CAST({n_cells} AS BIGINT) * h.w - h.w * h.w AS DOUBLE) / {n_cells - 1})) END AS z
+  FROM hood h, moments m
+)
+SELECT CAST(row_number() OVER (ORDER BY z DESC, cx, cy, t) - 1 AS INTEGER) AS rank,
+       cy * {size} + 40.5e0 AS lat, cx * {size} + -74.25e0 AS lon, t - 1 AS time_step, z
+FROM scores WHERE z IS NOT NULL ORDER BY z DESC, cx, cy, t LIMIT {k}"""
+
+
+HOTSPOTS_BY_WEEKDAY_SQL = _sparse_top(steps=7, step_sql="isodow(ts)")
+HOTSPOTS_HOURLY_SQL = _sparse_top(steps=744, step_sql="(day(ts) - 1) * 24 + hour(ts) + 1")
+HOTSPOTS_BY_DATE_SQL = _sparse_top(step_sql="date_diff('day', DATE '2015-01-01', CAST(ts AS DATE)) + 1")
+HOTSPOTS_DROPOFF_SQL = _sparse_top(fields=("tpep_dropoff_datetime", "dropoff_longitude", "dropoff_latitude"))
+HOTSPOTS_FINE_GRID_SQL = _sparse_top(size="0.0002e0", nx=2750, ny=2000)
+
+# Sparse top 50 for every study area, each with its own envelope, side and steps.
+HOTSPOTS_BY_STUDY_AREA_SQL = f"""WITH {PARSED_PICKUPS_SQL},
+areas AS (
+  SELECT area_id, x0, x1, y0, y1, cell_size AS size, steps,
+         CAST(greatest(ceil((x1 - x0) / cell_size), 1) AS INTEGER) AS nx,
+         CAST(greatest(ceil((y1 - y0) / cell_size), 1) AS INTEGER) AS ny
+  FROM study_areas
+),
+cells AS (
+  SELECT a.area_id, CAST(least(floor((p.lon - a.x0) / a.size), a.nx - 1) AS INTEGER) AS cx,
+         CAST(least(floor((p.lat - a.y0) / a.size), a.ny - 1) AS INTEGER) AS cy, p.t
+  FROM points p JOIN areas a ON p.lon BETWEEN a.x0 AND a.x1 AND p.lat BETWEEN a.y0 AND a.y1 AND p.t <= a.steps
+),
+counts AS (SELECT area_id, cx, cy, t, CAST(count(*) AS BIGINT) AS n FROM cells GROUP BY ALL),
+moments AS (
+  SELECT k.area_id, CAST(a.nx AS BIGINT) * a.ny * a.steps AS big_n,
+         CAST(sum(k.n) AS DOUBLE) / (CAST(a.nx AS BIGINT) * a.ny * a.steps) AS m,
+         CAST(sum(k.n * k.n) AS DOUBLE) / (CAST(a.nx AS BIGINT) * a.ny * a.steps) AS m2
+  FROM counts k JOIN areas a USING (area_id) GROUP BY k.area_id, a.nx, a.ny, a.steps
+),
+offsets AS (
+  SELECT CAST(dx AS INTEGER) AS dx, CAST(dy AS INTEGER) AS dy, CAST(dt AS INTEGER) AS dt
+  FROM range(-1, 2) r1(dx), range(-1, 2) r2(dy), range(-1, 2) r3(dt)
+),
+cand AS (
+  SELECT DISTINCT k.area_id, k.cx + o.dx AS cx, k.cy + o.dy AS cy, k.t + o.dt AS t
+  FROM counts k JOIN areas a USING (area_id), offsets o
+  WHERE k.cx + o.dx BETWEEN 0 AND a.nx - 1 AND k.cy + o.dy BETWEEN 0 AND a.ny - 1 AND k.t + o.dt BETWEEN 1 AND a.steps
+),
+hood AS (
+  SELECT c.area_id, c.cx, c.cy, c.t, CAST(sum(coalesce(k.n, 0)) AS BIGINT) AS s, CAST(count(*) AS BIGINT) AS w
+  FROM cand c JOIN areas a USING (area_id) CROSS JOIN offsets o
+  LEFT JOIN counts k ON k.area_id = c.area_id AND k.cx = c.cx + o.dx AND k.cy = c.cy + o.dy AND k.t = c.t + o.dt
+  WHERE c.cx + o.dx BETWEEN 0 AND a.nx - 1 AND c.cy + o.dy BETWEEN 0 AND a.ny - 1 AND c.t + o.dt BETWEEN 1 AND a.steps
+  GROUP BY c.area_id, c.cx, c.cy, c.t
+),
+scores AS (
+  SELECT h.area_id, h.cx, h.cy, h.t,
+         CASE WHEN sqrt(greatest(m.m2 - m.m * m.m, 0)) > 0
+              THEN (h.s - m.m * h.w) / (sqrt(greatest(m.m2 - m.m * m.m, 0)) * sqrt(CAST(m.big_n * h.w - h.w * h.w AS DOUBLE) / (m.big_n - 1))) END AS z
+  FROM hood h JOIN moments m USING (area_id)
+),
+ranked AS (
+  SELECT area_id, cx, cy, t, z, CAST(row_number() OVER (PARTITION BY area_id ORDER BY z DESC, cx, cy, t) - 1 AS INTEGER) AS rank
+  FROM scores WHERE z IS NOT NULL
+)
+SELECT r.area_id, r.rank, r.cy * a.size + a.y0 AS lat, r.cx * a.size + a.x0 AS lon, r.t - 1 AS time_step, r.z
+FROM ranked r JOIN areas a USING (area_id) WHERE r.rank < 50"""
+
+# As-of-day reports: for each day d, the sparse top 10 over steps 1..d with T = d.
+DAILY_HOTSPOT_REPORTS_SQL = f"""WITH {PARSED_PICKUPS_SQL}, {GRID_CELLS_SQL},
+days AS (SELECT CAST(d AS INTEGER) AS d FROM range(1, 32) r(d)),
+dcounts AS (SELECT d.d, k.cx, k.cy, k.t, k.n FROM days d JOIN counts k ON k.t <= d.d),
+moments AS (
+  SELECT d.d, CAST(2200 * d.d AS BIGINT) AS big_n,
+         CAST(coalesce(sum(k.n), 0) AS DOUBLE) / (2200 * d.d) AS m,
+         CAST(coalesce(sum(k.n * k.n), 0) AS DOUBLE) / (2200 * d.d) AS m2
+  FROM days d LEFT JOIN dcounts k ON k.d = d.d GROUP BY d.d
+),
+offsets AS (
+  SELECT CAST(dx AS INTEGER) AS dx, CAST(dy AS INTEGER) AS dy, CAST(dt AS INTEGER) AS dt
+  FROM range(-1, 2) r1(dx), range(-1, 2) r2(dy), range(-1, 2) r3(dt)
+),
+cand AS (
+  SELECT DISTINCT k.d, k.cx + o.dx AS cx, k.cy + o.dy AS cy, k.t + o.dt AS t FROM dcounts k, offsets o
+  WHERE k.cx + o.dx BETWEEN 0 AND 54 AND k.cy + o.dy BETWEEN 0 AND 39 AND k.t + o.dt BETWEEN 1 AND k.d
+),
+hood AS (
+  SELECT c.d, c.cx, c.cy, c.t, CAST(sum(coalesce(k.n, 0)) AS BIGINT) AS s, CAST(count(*) AS BIGINT) AS w
+  FROM cand c CROSS JOIN offsets o
+  LEFT JOIN dcounts k ON k.d = c.d AND k.cx = c.cx + o.dx AND k.cy = c.cy + o.dy AND k.t = c.t + o.dt
+  WHERE c.cx + o.dx BETWEEN 0 AND 54 AND c.cy + o.dy BETWEEN 0 AND 39 AND c.t + o.dt BETWEEN 1 AND c.d
+  GROUP BY c.d, c.cx, c.cy, c.t
+),
+scores AS (
+  SELECT h.d, h.cx, h.cy, h.t,
+         CASE WHEN sqrt(greatest(m.m2 - m.m * m.m, 0)) > 0
+              THEN (h.s - m.m * h.w) / (sqrt(greatest(m.m2 - m.m * m.m, 0)) * sqrt(CAST(m.big_n * h.w - h.w * h.w AS DOUBLE) / (m.big_n - 1))) END AS z
+  FROM hood h JOIN moments m USING (d)
+),
+ranked AS (
+  SELECT d, cx, cy, t, z, CAST(row_number() OVER (PARTITION BY d ORDER BY z DESC, cx, cy, t) - 1 AS INTEGER) AS rank
+  FROM scores WHERE z IS NOT NULL
+)
+SELECT d AS as_of, rank, cy * 0.01e0 + 40.5e0 AS lat, cx * 0.01e0 + -74.25e0 AS lon, t - 1 AS time_step, z
+FROM ranked WHERE rank < 10"""
+
+# Mann-Kendall S and rising steps of each occupied planar cell's daily Gi* series.
+EMERGING_HOTSPOT_TREND_SQL = f"""{PREFIX},
+occupied AS (SELECT DISTINCT cx, cy FROM counts),
+series AS (SELECT s.cx, s.cy, s.t, s.z FROM scores s JOIN occupied USING (cx, cy) WHERE s.z IS NOT NULL),
+pairs AS (
+  SELECT a.cx, a.cy, sum(sign(b.z - a.z)) AS mk
+  FROM series a JOIN series b ON a.cx = b.cx AND a.cy = b.cy AND a.t < b.t GROUP BY a.cx, a.cy
+),
+rises AS (
+  SELECT a.cx, a.cy, count(*) FILTER (WHERE b.z > a.z) AS rising
+  FROM series a JOIN series b ON a.cx = b.cx AND a.cy = b.cy AND b.t = a.t + 1 GROUP BY a.cx, a.cy
+)
+SELECT o.cx, o.cy, CAST(coalesce(p.mk, 0) AS BIGINT) AS mk_s, CAST(coalesce(r.rising, 0) AS BIGINT) AS rising_days
+FROM occupied o JOIN pairs p USING (cx, cy) LEFT JOIN rises r USING (cx, cy)"""
+
+CELL_DAILY_SERIES_SQL = f"""{PREFIX},
+occupied AS (SELECT DISTINCT cx, cy FROM counts)
+SELECT o.cx, o.cy, list(CAST(f.n AS BIGINT) ORDER BY f.t) AS counts, CAST(sum(f.n) AS BIGINT) AS total
+FROM occupied o JOIN filled f USING (cx, cy) GROUP BY o.cx, o.cy"""
+
+HOTSPOTS_SPARSE_TUPLES_SQL = f"""SELECT rank, lon, lat, time_step, z FROM ({HOTSPOTS_SPARSE_SQL})"""
+FULL_RANKING_SQL = f"""{PREFIX} SELECT CAST(row_number() OVER (ORDER BY z DESC, cx, cy, t) - 1 AS BIGINT) AS position,
+  cx * 0.01e0 + -74.25e0 AS lon, cy * 0.01e0 + 40.5e0 AS lat, t - 1 AS time_step, z
+FROM scores WHERE s > 0 AND z IS NOT NULL"""
+TRIP_PARSE_AUDIT_SQL = f"""WITH {PARSED_PICKUPS_SQL},
+outcomes AS (
+  SELECT CASE WHEN ts IS NULL THEN 'bad_pickup_time' WHEN lon IS NULL THEN 'bad_pickup_longitude'
+              WHEN lat IS NULL THEN 'bad_pickup_latitude'
+              WHEN lon BETWEEN -74.25e0 AND -73.7e0 AND lat BETWEEN 40.5e0 AND 40.9e0 THEN 'in_envelope'
+              ELSE 'outside_envelope' END AS outcome
+  FROM parsed
+),
+listed AS (SELECT * FROM (VALUES ('bad_pickup_time'), ('bad_pickup_longitude'), ('bad_pickup_latitude'), ('in_envelope'), ('outside_envelope')) v(outcome))
+SELECT l.outcome, CAST(count(o.outcome) AS BIGINT) AS rows FROM listed l LEFT JOIN outcomes o USING (outcome) GROUP BY l.outcome"""
+TRIP_QUARANTINE_SQL = r"""
+SELECT * EXCLUDE (ts, lon, lat) FROM (
+  SELECT *,
+    CASE WHEN ts IS NULL THEN 'bad_pickup_time' WHEN lon IS NULL THEN 'bad_pickup_longitude'
+         WHEN lat IS NULL THEN 'bad_pickup_latitude' END AS reason
+  FROM (
+    SELECT *,
+      CASE WHEN regexp_full_match(tpep_pickup_datetime, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+           THEN try_strptime(tpep_pickup_datetime, '%Y-%m-%d %H:%M:%S') END AS ts,
+      CASE WHEN regexp_full_match(trim(pickup_longitude, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)), '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+           THEN TRY_CAST(trim(pickup_longitude, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) AS DOUBLE) END AS lon,
+      CASE WHEN regexp_full_match(trim(pickup_latitude, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)), '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+           THEN TRY_CAST(trim(pickup_latitude, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) AS DOUBLE) END AS lat
+    FROM trips
+  )
+) WHERE reason IS NOT NULL"""
+DUPLICATE_TRIPS_SQL = """SELECT *, CAST(count(*) AS BIGINT) AS copies FROM trips GROUP BY ALL HAVING count(*) > 1"""
+PROJECT_TRIPS_SQL = "SELECT tpep_pickup_datetime, pickup_longitude, pickup_latitude FROM trips"
+MAKE_POINTS_SQL = f"{PREFIX} SELECT t, {{'x': lon, 'y': lat}} AS point FROM points"
+SPATIAL_RANGE_QUERY_SQL = f"{PREFIX} SELECT t, {{'x': lon, 'y': lat}} AS point FROM env"
+TRIP_INGEST_SQL = f"""WITH {PARSED_PICKUPS_SQL}
+SELECT ts AS pickup_ts, lon AS pickup_longitude, lat AS pickup_latitude, CAST(day(ts) AS INTEGER) AS day
+FROM parsed WHERE ts IS NOT NULL AND lon IS NOT NULL AND lat IS NOT NULL"""

@@ -42,6 +42,24 @@ CASES = [
     ("zone_daily_top", sql.ZONE_DAILY_TOP_SQL),
     ("window_range_counts", sql.WINDOW_RANGE_COUNTS_SQL),
     ("sink_hotspot_lines", sql.HOTSPOTS_DENSE_SQL),
+    ("sink_hotspot_tuples", sql.HOTSPOTS_SPARSE_TUPLES_SQL),
+    ("sink_full_ranking", sql.FULL_RANKING_SQL),
+    ("hotspots_by_weekday", sql.HOTSPOTS_BY_WEEKDAY_SQL),
+    ("hotspots_hourly", sql.HOTSPOTS_HOURLY_SQL),
+    ("hotspots_by_date", sql.HOTSPOTS_BY_DATE_SQL),
+    ("hotspots_dropoff", sql.HOTSPOTS_DROPOFF_SQL),
+    ("hotspots_fine_grid", sql.HOTSPOTS_FINE_GRID_SQL),
+    ("hotspots_by_study_area", sql.HOTSPOTS_BY_STUDY_AREA_SQL),
+    ("daily_hotspot_reports", sql.DAILY_HOTSPOT_REPORTS_SQL),
+    ("emerging_hotspot_trend", sql.EMERGING_HOTSPOT_TREND_SQL),
+    ("cell_daily_series", sql.CELL_DAILY_SERIES_SQL),
+    ("trip_parse_audit", sql.TRIP_PARSE_AUDIT_SQL),
+    ("trip_quarantine", sql.TRIP_QUARANTINE_SQL),
+    ("trip_ingest", sql.TRIP_INGEST_SQL),
+    ("duplicate_trips", sql.DUPLICATE_TRIPS_SQL),
+    ("project_trips", sql.PROJECT_TRIPS_SQL),
+    ("make_points", sql.MAKE_POINTS_SQL),
+    ("spatial_range_query", sql.SPATIAL_RANGE_QUERY_SQL),
 ]
 
 
