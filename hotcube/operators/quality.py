@@ -11,6 +11,9 @@ from hotcube.functions.parsing import BAD_LATITUDE, BAD_LONGITUDE, BAD_TIME, par
 from hotcube.grid import DEFAULT_GRID, GridSpec
 from hotcube.sources.trips import PICKUP_LAT, PICKUP_LON, PICKUP_TIME, TRIP_COLUMNS
 
+# Largest number of repeated-row hashes (8 bytes each) sent to every task.
+BROADCAST_HASHES = 4_000_000
+
 IN_ENVELOPE = "in_envelope"
 OUTSIDE_ENVELOPE = "outside_envelope"
 # Every outcome of the ingestion check, in report order.
@@ -51,10 +54,17 @@ def duplicate_rows(rows: DataFrame, columns: Sequence[str] | None = None) -> Dat
     Partial aggregation collapses repeated rows before each shuffle, so a row
     repeated millions of times costs one row per task.
     """
+    from hotcube.session import materialize
+
     cols = list(columns or rows.columns)
     # Nulls are tagged so that (null, "a") and ("a", null) hash differently.
     tagged = [F.coalesce(F.concat(F.lit("v"), F.col(c).cast("string")), F.lit("n")) for c in cols]
     hashed = rows.select(*cols, F.xxhash64(*tagged).alias("_h"))
-    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1).select("_h")
+    repeated = materialize(hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1).select("_h"))
+    # The repeated hashes are broadcast when their number is known to be small;
+    # otherwise both sides are shuffled (a very common row is then split by
+    # adaptive skew handling, and partial aggregation below collapses its copies).
+    if repeated.count() <= BROADCAST_HASHES:
+        repeated = F.broadcast(repeated)
     candidates = hashed.join(repeated, "_h", "left_semi")
     return candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)

@@ -50,20 +50,28 @@ def write_sorted_lines(rows: DataFrame, order: Sequence[Column], line: Column, p
 def read_lines_in_order(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a text folder with their position from 0, files taken in name order.
 
-    Each part file is read whole (it is one task's output) and split into lines;
-    a file's offset is the number of lines in the files before it, from a table
-    with one row per file.
+    Lines are read as usual, in parallel splits.  Each line records its file,
+    the byte offset of its split and a row id that grows line by line within a
+    task; these are checkpointed so that every later pass sees the same ids.  A
+    table with one row per split (its line count and first id) gives each
+    split's offset in the whole folder; no task holds more than its own split.
     """
-    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_name").alias("_file"), "value")
-    split = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(
-        F.split(F.regexp_replace("value", r"\n$", ""), "\n")
+    from hotcube.session import materialize
+
+    lines = materialize(
+        spark.read.text(path).select(
+            F.col("_metadata.file_name").alias("_file"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_id"),
+            "value",
+        )
     )
-    lines = files.select("_file", F.posexplode(split).alias("_i", "value"))
-    sizes = lines.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_file", F.coalesce(F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off")
+    splits = lines.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_file", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    return lines.join(F.broadcast(offsets), ["_file", "_block"]).select(
+        (F.col("_off") + F.col("_id") - F.col("_first")).cast("bigint").alias("position"), "value"
     )
-    return lines.join(F.broadcast(offsets), "_file").select((F.col("_off") + F.col("_i")).cast("bigint").alias("position"), "value")
 
 
 def parse_hotspot_lines(lines: DataFrame) -> DataFrame:
