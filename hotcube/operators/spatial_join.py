@@ -105,6 +105,27 @@ def count_points_in_rects(
     return both.groupBy(*rect_keys, *point_keys).agg(F.sum("n").cast("bigint").alias("n"))
 
 
+def points_in_rects(points: DataFrame, rects: DataFrame, size: float = 0.01, origin: tuple[float, float] = (0.0, 0.0)) -> DataFrame:
+    """Every (point, rectangle) pair with the point inside the closed rectangle.
+
+    ``points`` has ``lon, lat`` (and any other columns); ``rects`` has edges
+    ``_x1, _y1, _x2, _y2`` and any other columns, which are kept.  Same
+    bucketing as ``count_points_in_rects``; used when the pairs are needed.
+    """
+    edges = ("_x1", "_y1", "_x2", "_y2")
+    keep = [c for c in rects.columns if c not in edges]
+    bx1, bx2 = bucket_index(F.col("_x1"), origin[0], size), bucket_index(F.col("_x2"), origin[0], size)
+    by1, by2 = bucket_index(F.col("_y1"), origin[1], size), bucket_index(F.col("_y2"), origin[1], size)
+    rows = rects.agg(F.coalesce(F.sum((bx2 - bx1 + 1) * (by2 - by1 + 1)), F.lit(0))).first()[0]
+    expanded = rects.withColumn("_bx", F.explode(F.sequence(bx1, bx2))).withColumn("_by", F.explode(F.sequence(by1, by2)))
+    if rows <= BROADCAST_ROW_LIMIT:
+        expanded = F.broadcast(expanded)
+    pts = points.withColumns({"_bx": bucket_index(F.col("lon"), origin[0], size), "_by": bucket_index(F.col("lat"), origin[1], size)})
+    joined = pts.join(expanded, ["_bx", "_by"])
+    inside = F.col("lon").between(F.col("_x1"), F.col("_x2")) & F.col("lat").between(F.col("_y1"), F.col("_y2"))
+    return joined.where(inside).select(*points.columns, *keep)
+
+
 def grid_rectangles(spark: SparkSession, spec) -> DataFrame:
     """The closed rectangle and outline ring of every grid cell.
 

@@ -92,19 +92,24 @@ def area_grids(areas: DataFrame) -> DataFrame:
 def area_points(points: DataFrame, grids: DataFrame) -> DataFrame:
     """Each point once per study area containing it, with that area's grid columns.
 
-    The area table is a small reference table: its rows are inlined into the plan
-    as a literal array (checked against a size limit), and each point keeps the
-    areas whose closed envelope and step range contain it.  No join runs.
+    A short area table (checked against a limit) is inlined into the plan as a
+    literal array, and each point keeps the areas whose closed envelope and step
+    range contain it, with no join.  A longer table goes through the bucketed
+    point-in-rectangle join instead.
     """
+    fields = ("area_id", "x0", "x1", "y0", "y1", "cell_size", "steps", "nx", "ny", "n_cells")
     rows = grids.limit(AREA_LIMIT_INLINE + 1).collect()
     if len(rows) > AREA_LIMIT_INLINE:
-        raise ValueError(f"more than {AREA_LIMIT_INLINE} study areas; split the area table")
-    fields = ("area_id", "x0", "x1", "y0", "y1", "cell_size", "steps", "nx", "ny", "n_cells")
-    lits = F.array(*[F.struct(*[F.lit(r[f]).alias(f) for f in fields]) for r in rows]) if rows else None
-    if lits is None:
+        from hotcube.operators.spatial_join import points_in_rects
+
+        rects = grids.select(*fields, F.col("x0").alias("_x1"), F.col("y0").alias("_y1"), F.col("x1").alias("_x2"), F.col("y1").alias("_y2"))
+        matched = points_in_rects(points, rects)
+        return matched.where(F.col("t") <= F.col("steps")).select("lon", "lat", "t", *fields)
+    if not rows:
         return points.where(F.lit(False)).select(
             "lon", "lat", "t", *[F.lit(None).cast(grids.schema[f].dataType).alias(f) for f in fields]
         )
+    lits = F.array(*[F.struct(*[F.lit(r[f]).alias(f) for f in fields]) for r in rows])
     inside = F.filter(
         lits,
         lambda a: F.col("lon").between(a["x0"], a["x1"]) & F.col("lat").between(a["y0"], a["y1"]) & (F.col("t") <= a["steps"]),

@@ -7,11 +7,13 @@ which is saved in the query's checkpoint.  No watermark is set: a day-of-month
 cell can receive rows at any time, so no row is dropped for being late, and the
 state holds one row per occupied cell.
 
-After each batch the updated cells (with their absolute running counts) are
-written to a count table as the batch's own folder, ``log/batch_id=N``.  A
-replayed batch rewrites the same folder with the same values, and the current
-table is, per cell, the row of the latest batch, so a restart after a stop
-neither loses nor double counts rows.
+After each batch the updated cells (with their absolute running counts)
+replace their rows in the count table: the batch writes a new snapshot,
+``snapshot/batch_id=N``, made of the previous snapshot's other rows and the
+updated ones.  A snapshot holds one row per occupied cell, so its size follows
+the grid, not the stream.  A replayed batch starts again from the snapshot
+before it and rewrites its own folder with the same rows, so a restart after a
+stop neither loses nor double counts rows.
 """
 
 from __future__ import annotations
@@ -48,19 +50,40 @@ def running_counts(trips: DataFrame, spec: GridSpec = DEFAULT_GRID) -> DataFrame
     return cell_counts(grid_points(trip_points(trips), spec))
 
 
+def _snapshots(spark: SparkSession, table: str) -> DataFrame | None:
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.schema(COUNT_SCHEMA).parquet(f"{table}/snapshot")
+    except AnalysisException:
+        return None
+
+
 def write_updates(table: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink: store the batch's updated cells in their own folder."""
+    """foreachBatch sink: write snapshot ``N`` from snapshot ``< N`` and the batch's updated cells."""
 
     def sink(updates: DataFrame, batch_id: int) -> None:
-        updates.select(*CELL, "n").write.mode("overwrite").parquet(f"{table}/log/batch_id={batch_id}")
+        spark = updates.sparkSession
+        new = updates.select(*CELL, "n")
+        snaps = _snapshots(spark, table)
+        if snaps is not None:
+            before = snaps.where(F.col("batch_id") < batch_id)
+            last = before.agg(F.max("batch_id")).first()[0]
+            if last is not None:
+                kept = before.where(F.col("batch_id") == last).select(*CELL, "n").join(new.select(*CELL), list(CELL), "left_anti")
+                new = kept.unionByName(new)
+        new.write.mode("overwrite").parquet(f"{table}/snapshot/batch_id={batch_id}")
 
     return sink
 
 
 def read_count_table(spark: SparkSession, table: str) -> DataFrame:
-    """Current counts: per cell, the running count written by the latest batch."""
-    log = spark.read.schema(COUNT_SCHEMA).parquet(f"{table}/log")
-    return log.groupBy(*CELL).agg(F.max_by("n", "batch_id").cast("bigint").alias("n"))
+    """Current counts: the latest snapshot."""
+    snaps = _snapshots(spark, table)
+    if snaps is None:
+        return spark.createDataFrame([], "cx int, cy int, t int, n bigint")
+    latest = snaps.agg(F.max("batch_id").alias("batch_id"))
+    return snaps.join(latest, "batch_id").select(*CELL, F.col("n").cast("bigint"))
 
 
 def start_counts(

@@ -114,3 +114,18 @@ def test_space_time_cube_and_zero_fill(spark):
     counts = counts_of(spark, [("2015-01-03 10:00:00", "-73.985", "40.755")])
     filled = cube.zero_fill_counts(c, counts)
     assert filled.agg(F.sum("n"), F.count(F.lit(1))).first() == (1, 68200)
+
+
+def test_many_study_areas_use_the_join(spark, monkeypatch):
+    from hotcube.plans import analyses as an
+
+    rows = [("2015-01-15 10:00:00", "-73.985", "40.755")] * 3 + [("2015-01-16 10:00:00", "-73.975", "40.745")]
+    pts = an.trip_points(trip_rows(spark, rows))
+    areas = spark.createDataFrame(
+        [(1, "a", -74.25, -73.7, 40.5, 40.9, 0.01, 31), (2, "b", -74.0, -73.9, 40.7, 40.8, 0.025, 31), (3, "c", 0.0, 1.0, 0.0, 1.0, 0.5, 3)],
+        "area_id bigint, area_name string, x0 double, x1 double, y0 double, y1 double, cell_size double, steps int",
+    )
+    inline = sorted(map(tuple, an.hotspots_by_area(pts, areas).collect()))
+    monkeypatch.setattr(an, "AREA_LIMIT_INLINE", 1)
+    joined = sorted(map(tuple, an.hotspots_by_area(pts, areas).collect()))
+    assert inline == joined and {r[0] for r in inline} == {1, 2}
