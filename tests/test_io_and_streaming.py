@@ -131,3 +131,18 @@ def test_upsert_is_idempotent(spark, scratch_dir):
     everything = full_rows(spark, ROWS[:4] + ROWS[4:] + ROWS[:2])
     want = {tuple(r[:3]): r.n for r in analyses.point_counts(analyses.trip_points(everything)).collect()}
     assert got == want
+
+
+def test_global_position_across_partitions(spark):
+    from hotcube.operators.ranking import score_order, with_global_position
+
+    # 455 distinct cells (13 * 7 * 5), with many tied scores.
+    rows = [(i % 13, i % 7, 1 + i % 5, float((i * 37) % 101)) for i in range(455)]
+    df = spark.createDataFrame(rows, "cx int, cy int, t int, z double").repartition(6)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = with_global_position(df, score_order()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    want = sorted({(r[0], r[1], r[2]): r[3] for r in rows}.items(), key=lambda kv: (-kv[1], kv[0]))
+    assert sorted((r.position, (r.cx, r.cy, r.t)) for r in got) == [(i, k) for i, (k, _) in enumerate(want)]
