@@ -16,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted decimal text: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# Accepted decimal text: optional sign, digits, optional fraction, optional exponent,
+# with white space allowed around it.
+DECIMAL_PATTERN = r"^\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
 # Accepted time text, checked before the calendar check of the pattern parser.
 TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
@@ -42,8 +43,12 @@ def strip_blank(c: str | Column) -> Column:
 
 
 def parse_decimal(c: str | Column) -> Column:
-    """The nearest double of decimal text, or null when the text is not a decimal."""
-    s = strip_blank(c)
+    """The nearest double of decimal text, or null when the text is not a decimal.
+
+    The pattern admits only white space around the number, and the cast to
+    double removes it, so no separate trimming pass is needed.
+    """
+    s = _col(c)
     return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
 
 

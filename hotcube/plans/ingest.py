@@ -60,3 +60,18 @@ def ingest_trips(trips: DataFrame, typed_path: str, quarantine_path: str) -> tup
 
 def read_typed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TYPED_SCHEMA).parquet(path)
+
+
+def typed_points(spark: SparkSession, path: str, first_day: int | None = None, last_day: int | None = None) -> DataFrame:
+    """Points ``lon, lat, t`` (day of month) from the typed pickup table.
+
+    Reading the typed table instead of raw text skips parsing; the envelope
+    filter on the double columns is pushed into the Parquet scan, and a day range
+    prunes whole ``day=`` folders.
+    """
+    typed = read_typed(spark, path)
+    if first_day is not None:
+        typed = typed.where(F.col("day") >= first_day)
+    if last_day is not None:
+        typed = typed.where(F.col("day") <= last_day)
+    return typed.select(F.col("pickup_longitude").alias("lon"), F.col("pickup_latitude").alias("lat"), F.col("day").alias("t"))

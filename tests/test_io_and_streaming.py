@@ -146,3 +146,17 @@ def test_global_position_across_partitions(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     want = sorted({(r[0], r[1], r[2]): r[3] for r in rows}.items(), key=lambda kv: (-kv[1], kv[0]))
     assert sorted((r.position, (r.cx, r.cy, r.t)) for r in got) == [(i, k) for i, (k, _) in enumerate(want)]
+
+
+def test_typed_table_feeds_the_same_analysis(spark, scratch_dir):
+    from hotcube.plans.ingest import typed_points
+
+    trips = full_rows(spark, ROWS * 4)
+    typed = os.path.join(scratch_dir, "typed")
+    ingest_trips(trips, typed, os.path.join(scratch_dir, "quarantine"))
+    from_table = analyses.hotspots_sparse(analyses.point_counts(typed_points(spark, typed))).collect()
+    from_text = analyses.hotspots_sparse(analyses.point_counts(analyses.trip_points(trips))).collect()
+    assert sorted(map(tuple, from_table)) == sorted(map(tuple, from_text))
+    pruned = typed_points(spark, typed, first_day=15, last_day=15)
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and pruned.count() == 8
