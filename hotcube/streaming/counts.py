@@ -93,11 +93,15 @@ def start_counts(
     spec: GridSpec = DEFAULT_GRID,
     on_batch: Callable[[int], None] | None = None,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the running-count query writing to ``table``.
 
     ``on_batch(batch_id)`` runs after each batch's counts are stored (the hot
     spots use it).  ``available_now`` processes what is there and stops.
+    ``state_partitions`` sets how many partitions hold the running counts; it
+    is fixed in the checkpoint when the query first starts (later values are
+    ignored by Spark), and defaults to the session's shuffle partitions.
     """
     store = write_updates(table)
 
@@ -113,7 +117,15 @@ def start_counts(
         .foreachBatch(sink)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    spark = trips.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def hotspot_refresher(spark: SparkSession, table: str, out: str, spec: GridSpec = DEFAULT_GRID, k: int = 50) -> Callable[[int], None]:
