@@ -14,12 +14,14 @@ Two refinements keep the data side small:
   weight ``n``; a pickup stand holding a large share of all rows becomes a few
   rows before any shuffle;
 * a bucket strictly inside a rectangle on both axes is wholly contained (by
-  monotonicity), so it is answered from per-bucket totals without testing
-  points.
-
-The rectangle side is broadcast only when its expanded row count, computed
-from the rectangles without expanding them, is under a limit; otherwise both
-sides are shuffled on the bucket key.
+  monotonicity), so it is answered from totals without testing points; the
+  inside of each bucket row is split into aligned blocks of 1, 2, 4, ... buckets
+  with precomputed totals, so a large rectangle costs rows in proportion to its
+  height times the logarithm of its width, not to its area.
+
+The rectangle side is broadcast only when a bound on its expanded row count,
+computed from the rectangles without expanding them, is under a limit;
+otherwise both sides are shuffled on the bucket key.
 """
 
 from __future__ import annotations
@@ -41,33 +43,97 @@ def weighted_points(points: DataFrame, x: str = "lon", y: str = "lat", extra: Se
 
 
 def _bucketed(points: DataFrame, origin: tuple[float, float], size: float) -> DataFrame:
+    # The explicit non-null test makes the edge path and the totals path start
+    # from the same plan, so Spark computes the weighted points once and reuses them.
     return points.withColumns(
         {"bx": bucket_index(F.col("x"), origin[0], size), "by": bucket_index(F.col("y"), origin[1], size)}
-    )
+    ).where(F.col("bx").isNotNull() & F.col("by").isNotNull())
+
+
+def _shl(c: Column, bits: Column) -> Column:
+    return F.call_function("shiftleft", c, bits)
+
+
+def _shr(c: Column | str, bits: Column) -> Column:
+    return F.call_function("shiftright", F.col(c) if isinstance(c, str) else c, bits)
+
+
+def _bucket_edges(origin: tuple[float, float], size: float) -> dict[str, Column]:
+    return {
+        "bx1": bucket_index(F.col("x1"), origin[0], size),
+        "bx2": bucket_index(F.col("x2"), origin[0], size),
+        "by1": bucket_index(F.col("y1"), origin[1], size),
+        "by2": bucket_index(F.col("y2"), origin[1], size),
+    }
+
+
+def rect_extent(rects: DataFrame, origin: tuple[float, float], size: float) -> tuple[int, int]:
+    """(upper bound of the rows the rectangles expand to, highest block level); one small job."""
+    b = _bucket_edges(origin, size)
+    width = b["bx2"] - b["bx1"] + 1
+    height = b["by2"] - b["by1"] + 1
+    row = rects.agg(
+        F.coalesce(F.max(width), F.lit(1)).alias("w"),
+        F.coalesce(F.sum(2 * width + 2 * height), F.lit(0)).alias("ring"),
+        F.coalesce(F.sum(height), F.lit(0)).alias("rows"),
+    ).first()
+    levels = max(1, int(row["w"]).bit_length())
+    return int(row["ring"]) + 4 * (levels + 1) * int(row["rows"]), levels
 
 
 def expanded_rows(rects: DataFrame, origin: tuple[float, float], size: float) -> int:
-    """Rows that expanding ``rects`` to buckets would produce (one small aggregate job)."""
-    span = (
-        (bucket_index(F.col("x2"), origin[0], size) - bucket_index(F.col("x1"), origin[0], size) + 1)
-        * (bucket_index(F.col("y2"), origin[1], size) - bucket_index(F.col("y1"), origin[1], size) + 1)
-    )
-    total = rects.agg(F.coalesce(F.sum(span), F.lit(0)).alias("rows")).first()
-    return int(total["rows"])
-
-
-def expand_rects(rects: DataFrame, keep: Sequence[str], origin: tuple[float, float], size: float) -> DataFrame:
-    """One row per rectangle and touched bucket, flagged ``inner`` when wholly contained."""
-    bx1 = bucket_index(F.col("x1"), origin[0], size)
-    bx2 = bucket_index(F.col("x2"), origin[0], size)
-    by1 = bucket_index(F.col("y1"), origin[1], size)
-    by2 = bucket_index(F.col("y2"), origin[1], size)
-    with_b = rects.select(*keep, "x1", "y1", "x2", "y2", bx1.alias("bx1"), bx2.alias("bx2"), by1.alias("by1"), by2.alias("by2"))
-    exploded = with_b.withColumn("bx", F.explode(F.sequence("bx1", "bx2"))).withColumn(
-        "by", F.explode(F.sequence("by1", "by2"))
-    )
-    inner = (F.col("bx") > F.col("bx1")) & (F.col("bx") < F.col("bx2")) & (F.col("by") > F.col("by1")) & (F.col("by") < F.col("by2"))
-    return exploded.select(*keep, "x1", "y1", "x2", "y2", "bx", "by", inner.alias("inner"))
+    """Upper bound of the rows that expanding ``rects`` produces (one small aggregate job)."""
+    return rect_extent(rects, origin, size)[0]
+
+
+def edge_buckets(rects: DataFrame, keep: Sequence[str], origin: tuple[float, float], size: float) -> DataFrame:
+    """The ring of buckets along each rectangle's edges: first and last row, first and last column.
+
+    Only these buckets can hold points outside the rectangle, so only they need
+    the exact test.  Enumerated as strips, so the cost follows the perimeter.
+    """
+    b = rects.select(*keep, "x1", "y1", "x2", "y2", *[v.alias(k) for k, v in _bucket_edges(origin, size).items()])
+    rows = b.select(
+        *keep, "x1", "y1", "x2", "y2", "by1", "by2",
+        F.explode(F.sequence("bx1", "bx2")).alias("bx"),
+    ).select(*keep, "x1", "y1", "x2", "y2", "bx", F.explode(F.array_distinct(F.array("by1", "by2"))).alias("by"))
+    cols = b.where(F.col("by2") - F.col("by1") >= 2).select(
+        *keep, "x1", "y1", "x2", "y2", "by1", "by2",
+        F.explode(F.array_distinct(F.array("bx1", "bx2"))).alias("bx"),
+    ).select(*keep, "x1", "y1", "x2", "y2", "bx", F.explode(F.sequence(F.col("by1") + 1, F.col("by2") - 1)).alias("by"))
+    return rows.unionByName(cols)
+
+
+def interior_blocks(rects: DataFrame, keep: Sequence[str], origin: tuple[float, float], size: float, levels: int) -> DataFrame:
+    """Blocks covering the buckets strictly inside each rectangle, one bucket row at a time.
+
+    Along x, the inner range ``[a, b]`` is split into maximal aligned blocks of
+    ``2**level`` buckets: a block belongs to the split when it lies inside and its
+    parent block does not, which leaves at most two per level, found among the
+    first two and last two candidates.  Every inner bucket row ``by`` gets those
+    blocks, so a rectangle costs about ``height * 2 * levels`` rows instead of
+    ``width * height``.
+    """
+    b = rects.select(*keep, *[v.alias(k) for k, v in _bucket_edges(origin, size).items()]).select(
+        *keep, (F.col("bx1") + 1).alias("a"), (F.col("bx2") - 1).alias("b"), "by1", "by2"
+    ).where((F.col("a") <= F.col("b")) & (F.col("by2") - F.col("by1") >= 2))
+    lv = b.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels))))
+    level = F.col("level")
+    lo = -_shr(-F.col("a"), level)
+    hi = _shr(F.col("b") + 1, level) - 1
+    cand = lv.withColumn("k", F.explode(F.array_distinct(F.array(lo, lo + 1, hi - 1, hi))))
+    k = F.col("k")
+    inside = (_shl(k, level) >= F.col("a")) & (_shl(k + 1, level) - 1 <= F.col("b"))
+    parent = _shr(k, F.lit(1))
+    parent_inside = (_shl(parent, level + 1) >= F.col("a")) & (_shl(parent + 1, level + 1) - 1 <= F.col("b"))
+    blocks = cand.where(inside & ~parent_inside)
+    return blocks.select(*keep, "level", "k", F.explode(F.sequence(F.col("by1") + 1, F.col("by2") - 1)).alias("by"))
+
+
+def block_totals(totals: DataFrame, levels: int, point_keys: Sequence[str]) -> DataFrame:
+    """Per-bucket totals summed into aligned x-blocks of ``2**level`` buckets, for every level."""
+    lv = totals.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels))))
+    return lv.groupBy("level", _shr("bx", F.col("level")).alias("k"), "by", *point_keys).agg(F.sum("n").alias("n"))
 
 
 def count_points_in_rects(
@@ -89,15 +155,17 @@ def count_points_in_rects(
     columns it needs.
     """
     keep = list(dict.fromkeys([*rect_keys, *rect_extra]))
-    expanded = expand_rects(rects, keep, origin, size)
-    if expanded_rows(rects, origin, size) <= BROADCAST_ROW_LIMIT:
-        expanded = F.broadcast(expanded)
+    rows, levels = rect_extent(rects, origin, size)
+    edges = edge_buckets(rects, keep, origin, size)
+    blocks = interior_blocks(rects, keep, origin, size, levels)
+    if rows <= BROADCAST_ROW_LIMIT:
+        edges, blocks = F.broadcast(edges), F.broadcast(blocks)
     pts = _bucketed(points, origin, size)
     totals = pts.groupBy("bx", "by", *point_keys).agg(F.sum("n").alias("n"))
 
-    edge = expanded.where(~F.col("inner")).join(pts, ["bx", "by"])
+    edge = edges.join(pts, ["bx", "by"])
     edge = edge.where(F.col("x").between(F.col("x1"), F.col("x2")) & F.col("y").between(F.col("y1"), F.col("y2")))
-    inner = expanded.where(F.col("inner")).join(totals, ["bx", "by"])
+    inner = blocks.join(block_totals(totals, levels, point_keys), ["level", "k", "by"])
     if match is not None:
         edge = edge.where(match)
         inner = inner.where(match)

@@ -158,11 +158,15 @@ ZONE_DAILY_TOP_SQL = f"""{ZONE_COUNTS_SQL},
 ranked AS (SELECT t, CAST(row_number() OVER (PARTITION BY t ORDER BY n DESC, zone_id) AS INTEGER) AS rank, zone_id, n FROM zone_counts)
 SELECT r.t, r.rank, r.zone_id, trim(z.zone_name, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) AS zone_name, r.n
 FROM ranked r JOIN zones z USING (zone_id) WHERE r.rank <= 5"""
-WINDOW_RANGE_COUNTS_SQL = f"""WITH {PARSED_PICKUPS_SQL}
-SELECT w.window_id, CAST(count(p.t) AS BIGINT) AS points
-FROM query_windows w LEFT JOIN points p
-  ON p.lon BETWEEN w.x1 AND w.x2 AND p.lat BETWEEN w.y1 AND w.y2 AND (w.day IS NULL OR p.t = w.day)
-GROUP BY w.window_id"""
+WINDOW_RANGE_COUNTS_SQL = f"""WITH {PARSED_PICKUPS_SQL},
+matched AS (
+  SELECT w.window_id, count(*) AS points
+  FROM query_windows w JOIN points p
+    ON p.lon BETWEEN w.x1 AND w.x2 AND p.lat BETWEEN w.y1 AND w.y2 AND (w.day IS NULL OR p.t = w.day)
+  GROUP BY w.window_id
+)
+SELECT w.window_id, CAST(coalesce(m.points, 0) AS BIGINT) AS points
+FROM query_windows w LEFT JOIN matched m USING (window_id)"""
 
 
 def _parsed(time_col: str, lon_col: str, lat_col: str, step_sql: str) -> str:

@@ -82,3 +82,23 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = analyses.hotspots_sparse(analyses.point_counts(analyses.trip_points(df), SPEC), SPEC).collect()
     b = analyses.hotspots_sparse(analyses.point_counts(analyses.trip_points(df.repartition(7).orderBy("pickup_latitude")), SPEC), SPEC).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    st.lists(st.tuples(st.floats(-0.5, 1.5), st.floats(-0.5, 1.5), st.integers(1, 3)), min_size=1, max_size=60),
+    st.lists(st.tuples(st.floats(-0.4, 1.4), st.floats(-0.4, 1.4), st.floats(-0.4, 1.4), st.floats(-0.4, 1.4)), min_size=1, max_size=5),
+)
+def test_wide_rectangles_use_blocks_exactly(spark, pts, boxes):
+    """Rectangles spanning up to ~180 buckets of 0.01: interior blocks at several levels."""
+    rects = [(i, min(a, b), min(c, d), max(a, b), max(c, d)) for i, (a, b, c, d) in enumerate(boxes)]
+    pts = pts + [(r[1], r[2], 1) for r in rects] + [(r[3], r[4], 2) for r in rects]
+    want = {}
+    for x, y, t in pts:
+        for i, x1, y1, x2, y2 in rects:
+            if x1 <= x <= x2 and y1 <= y <= y2:
+                want[(i, t)] = want.get((i, t), 0) + 1
+    pdf = spark.createDataFrame([(float(x), float(y), t) for x, y, t in pts], "lon double, lat double, t int")
+    rdf = spark.createDataFrame(rects, "rid int, x1 double, y1 double, x2 double, y2 double")
+    got = count_points_in_rects(weighted_points(pdf), rdf, ("rid",), (-0.3, 0.2), 0.01)
+    assert {(r.rid, r.t): r.n for r in got.collect()} == want
