@@ -509,3 +509,28 @@ def hotspots_sampled(spark: SparkSession, data_dir: str, fraction: float = 0.1,
     """
     sample = trips_table(spark, data_dir).sample(fraction=fraction, seed=seed)
     return analyses.hotspots_sparse(analyses.point_counts(analyses.trip_points(sample)))
+
+
+def hotspot_cluster_summary(spark: SparkSession, data_dir: str, z0: float = 2.58) -> DataFrame:
+    """Per connected cluster of hot cells: size, first and last day, peak cell and score, pickups inside."""
+    from hotcube.operators.clusters import cluster_summary, connected_clusters
+    from hotcube.session import materialize
+
+    counts = materialize(pickup_counts(spark, data_dir))
+    scores = materialize(stats.dense_scores(spark, counts).where(F.col("z") >= z0).select("cx", "cy", "t", "z"))
+    return cluster_summary(connected_clusters(scores.select("cx", "cy", "t")), scores, counts)
+
+
+def hotspots_sparse_ingested(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sparse top 50 computed from the typed pickup table that ``trip_ingest`` writes.
+
+    The typed table is built from the trips with Spark (parsed once, partitioned
+    by day); the analysis then reads doubles, with the envelope filter pushed
+    into the Parquet scan.  The result equals ``hotspots_sparse``.
+    """
+    from hotcube.plans.ingest import ingest_trips, typed_points
+    from hotcube.session import run_folder
+
+    root = run_folder(spark, "ingested")
+    typed, _ = ingest_trips(trips_table(spark, data_dir), f"{root}/pickups", f"{root}/quarantine")
+    return analyses.hotspots_sparse(analyses.point_counts(typed_points(spark, typed)))

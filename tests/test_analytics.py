@@ -102,3 +102,26 @@ def test_duplicates_with_nulls_and_spaces(spark):
     df = spark.createDataFrame(rows, "x string, y string, z string")
     got = {tuple(r[:3]): r.copies for r in duplicate_rows(df).collect()}
     assert got == {("a", None, "1"): 3}
+
+
+def test_cluster_summary_matches_members(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    summary = jobs.hotspot_cluster_summary(spark, d).collect()
+    members = jobs.hotspot_clusters(spark, d).collect()
+    scores = {(r.cx, r.cy, r.t): r.z for r in jobs.dense_scores(spark, d).collect()}
+    counts = {(r.cx, r.cy, r.t): r.n for r in jobs.cell_counts(spark, d).collect()}
+    groups = {}
+    for m in members:
+        groups.setdefault((m.cluster_cx, m.cluster_cy, m.cluster_t), []).append((m.cx, m.cy, m.t))
+    assert len(summary) == len(groups)
+    for s in summary:
+        cells = groups[(s.cluster_cx, s.cluster_cy, s.cluster_t)]
+        best = max(cells, key=lambda c: (scores[c], -c[0], -c[1], -c[2]))
+        assert s.cells == len(cells) and s.first_t == min(c[2] for c in cells) and s.last_t == max(c[2] for c in cells)
+        assert (s.peak_cx, s.peak_cy, s.peak_t) == best and s.peak_z == scores[best]
+        assert s.pickups == sum(counts.get(c, 0) for c in cells)
+
+
+def test_ingested_path_equals_text_path(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    assert sorted(map(tuple, jobs.hotspots_sparse_ingested(spark, d).collect())) == sorted(map(tuple, jobs.hotspots_sparse(spark, d).collect()))
