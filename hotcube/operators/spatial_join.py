@@ -8,20 +8,22 @@ so a point inside a rectangle always lies in one of its buckets, and a point has
 exactly one bucket, so no match is counted twice.  After the equi-join the
 exact closed test decides.
 
-Two refinements keep the data side small:
-
-* points are first aggregated to one row per distinct ``(x, y, t)`` with a
-  weight ``n``; a pickup stand holding a large share of all rows becomes a few
-  rows before any shuffle;
-* a bucket strictly inside a rectangle on both axes is wholly contained (by
-  monotonicity), so it is answered from totals without testing points; the
-  inside of each bucket row is split into aligned blocks of 1, 2, 4, ... buckets
-  with precomputed totals, so a large rectangle costs rows in proportion to its
-  height times the logarithm of its width, not to its area.
-
-The rectangle side is broadcast only when a bound on its expanded row count,
-computed from the rectangles without expanding them, is under a limit;
-otherwise both sides are shuffled on the bucket key.
+The data side stays small:
+
+* when the expanded rectangles fit under a broadcast limit (a bound computed
+  from the rectangles without expanding them), points join them where they
+  are and only aggregated counts are shuffled; otherwise points are first
+  reduced to one weighted row per distinct position (a pickup stand holding a
+  large share of all rows becomes a few rows) and both sides are shuffled on
+  the bucket key, with adaptive execution splitting a hot bucket;
+* only the ring of buckets along a rectangle's edge needs the exact test.  A
+  bucket strictly inside on both axes is wholly contained (by monotonicity),
+  and the inside of each bucket row is covered by aligned blocks of 1, 2, 4,
+  ... buckets answered from precomputed totals, so a large rectangle costs
+  rows in proportion to its height times the logarithm of its width.
+
+Regular grids need no join at all: ``grid_rect_counts`` tests each point
+against its nine nearest cells.
 """
 
 from __future__ import annotations
@@ -146,20 +148,30 @@ def count_points_in_rects(
     match: Column | None = None,
     rect_extra: Sequence[str] = (),
 ) -> DataFrame:
-    """Weighted points per rectangle: ``rect_keys..., point_keys..., n`` for ``n > 0``.
-
-    ``points`` holds ``x, y, point_keys..., n`` (see ``weighted_points``);
-    ``rects`` holds ``rect_keys..., x1, y1, x2, y2`` with closed edges.  ``match``
-    is an optional extra condition between a rectangle and a point (for example
-    a requested day), evaluated after the join; ``rect_extra`` names rectangle
-    columns it needs.
+    """Points per rectangle: ``rect_keys..., point_keys..., n`` for ``n > 0``.
+
+    ``points`` holds ``x, y, point_keys...`` and optionally a weight ``n`` (1 when
+    absent); ``rects`` holds ``rect_keys..., x1, y1, x2, y2`` with closed edges.
+    ``match`` is an optional extra condition between a rectangle and a point (for
+    example a requested day), evaluated after the join; ``rect_extra`` names
+    rectangle columns it needs.
+
+    When the expanded rectangles fit under the broadcast limit, points join them
+    where they are (no shuffle of points; only per-bucket totals and the final
+    counts are aggregated, map-side first).  Otherwise points are first reduced
+    to one weighted row per distinct position, and both sides are shuffled on
+    the bucket key.
     """
+    if "n" not in points.columns:
+        points = points.withColumn("n", F.lit(1).cast("bigint"))
     keep = list(dict.fromkeys([*rect_keys, *rect_extra]))
     rows, levels = rect_extent(rects, origin, size)
     edges = edge_buckets(rects, keep, origin, size)
     blocks = interior_blocks(rects, keep, origin, size, levels)
     if rows <= BROADCAST_ROW_LIMIT:
         edges, blocks = F.broadcast(edges), F.broadcast(blocks)
+    else:
+        points = points.groupBy("x", "y", *point_keys).agg(F.sum("n").alias("n"))
     pts = _bucketed(points, origin, size)
     totals = pts.groupBy("bx", "by", *point_keys).agg(F.sum("n").alias("n"))
 
@@ -173,6 +185,42 @@ def count_points_in_rects(
     return both.groupBy(*rect_keys, *point_keys).agg(F.sum("n").cast("bigint").alias("n"))
 
 
+def xy_points(points: DataFrame, x: str = "lon", y: str = "lat", extra: Sequence[str] = ("t",)) -> DataFrame:
+    """Points renamed to ``x, y`` for the rectangle joins."""
+    return points.select(F.col(x).alias("x"), F.col(y).alias("y"), *extra)
+
+
+def grid_rect_counts(points: DataFrame, spec) -> DataFrame:
+    """Points per closed grid rectangle and step, without a join: ``cx, cy, t, n``.
+
+    For a regular grid the rectangles containing a point follow from its
+    position: with ``b = floor((x - x0) / size)``, only cells ``b - 1 .. b + 1``
+    can have ``x0 + size * cx <= x <= x0 + size * (cx + 1)`` (rounding moves the
+    quotient by far less than one cell), and likewise on y.  Each point tests
+    those nine cells with the same edge arithmetic as ``grid_rectangles``, so a
+    point on a shared edge or corner counts in every rectangle touching it.
+    Counts are aggregated map-side; no point rows are shuffled.
+    """
+    bx = bucket_index(F.col("lon"), spec.x0, spec.size)
+    by = bucket_index(F.col("lat"), spec.y0, spec.size)
+    cand = (
+        points.select("lon", "lat", "t", F.explode(F.sequence(bx - 1, bx + 1)).alias("_cx"))
+        .select("lon", "lat", "t", F.col("_cx").cast("int").alias("cx"), F.explode(F.sequence(by - 1, by + 1)).alias("_cy"))
+        .withColumn("cy", F.col("_cy").cast("int"))
+    )
+    x1 = F.lit(spec.x0) + F.lit(spec.size) * F.col("cx")
+    x2 = F.lit(spec.x0) + F.lit(spec.size) * (F.col("cx") + 1)
+    y1 = F.lit(spec.y0) + F.lit(spec.size) * F.col("cy")
+    y2 = F.lit(spec.y0) + F.lit(spec.size) * (F.col("cy") + 1)
+    inside = (
+        F.col("cx").between(0, spec.nx - 1)
+        & F.col("cy").between(0, spec.ny - 1)
+        & F.col("lon").between(x1, x2)
+        & F.col("lat").between(y1, y2)
+    )
+    return cand.where(inside).groupBy("cx", "cy", "t").agg(F.count(F.lit(1)).alias("n"))
+
+
 def points_in_rects(points: DataFrame, rects: DataFrame, size: float = 0.01, origin: tuple[float, float] = (0.0, 0.0)) -> DataFrame:
     """Every (point, rectangle) pair with the point inside the closed rectangle.
 

@@ -24,7 +24,7 @@ from hotcube.grid import DEFAULT_GRID, GridColumns, GridSpec
 from hotcube.operators.cube import CELL, cell_counts
 from hotcube.operators.points import assign_cell, envelope_filter, parse_points, within_steps
 from hotcube.operators.ranking import HOTSPOT_COLUMNS, rank_cells, rank_within, to_hotspots
-from hotcube.operators.spatial_join import count_points_in_rects, grid_rectangles, weighted_points
+from hotcube.operators.spatial_join import grid_rect_counts
 from hotcube.operators.stats import dense_scores, gi_star_scores
 from hotcube.session import materialize
 from hotcube.sources.trips import DROPOFF_LAT, DROPOFF_LON, DROPOFF_TIME, PICKUP_LAT, PICKUP_LON, PICKUP_TIME
@@ -63,11 +63,10 @@ def rectangle_counts(spark: SparkSession, points: DataFrame, spec: GridSpec = DE
     """Points per closed grid rectangle and step: ``cx, cy, t, n`` for ``n > 0``.
 
     Points outside the grid's extent cannot match any rectangle and are dropped
-    before the join.
+    first; a point on a shared edge counts in every rectangle touching it.
     """
-    rects = grid_rectangles(spark, spec).drop("ring")
     pts = within_steps(envelope_filter(points, spec), spec)
-    return count_points_in_rects(weighted_points(pts), rects, ("cx", "cy"), (spec.x0, spec.y0), spec.size)
+    return grid_rect_counts(pts, spec)
 
 
 def hotspots_spatial_join(spark: SparkSession, points: DataFrame, spec: GridSpec = DEFAULT_GRID, k: int = 50) -> DataFrame:

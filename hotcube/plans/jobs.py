@@ -420,10 +420,10 @@ RECT_ORIGIN = (DEFAULT_GRID.x0, DEFAULT_GRID.y0)
 
 def zone_point_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed pickups per zone and day by closed point-in-rectangle test (overlaps count in each)."""
-    from hotcube.operators.spatial_join import count_points_in_rects, weighted_points
+    from hotcube.operators.spatial_join import count_points_in_rects, xy_points
 
     zones = table(spark, data_dir, "zones").select("zone_id", "x1", "y1", "x2", "y2")
-    pts = weighted_points(pickup_points(spark, data_dir))
+    pts = xy_points(pickup_points(spark, data_dir))
     return count_points_in_rects(pts, zones, ("zone_id",), RECT_ORIGIN, RECT_BUCKET).select("zone_id", "t", "n")
 
 
@@ -439,10 +439,10 @@ def zone_daily_top(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 def window_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups per query window and requested day (null day: any day); 0 when none match."""
-    from hotcube.operators.spatial_join import count_points_in_rects, weighted_points
+    from hotcube.operators.spatial_join import count_points_in_rects, xy_points
 
     windows = table(spark, data_dir, "query_windows").select("window_id", "x1", "y1", "x2", "y2", "day")
-    pts = weighted_points(pickup_points(spark, data_dir))
+    pts = xy_points(pickup_points(spark, data_dir))
     wanted_day = F.col("day").isNull() | (F.col("t") == F.col("day"))
     matched = count_points_in_rects(pts, windows, ("window_id",), RECT_ORIGIN, RECT_BUCKET, match=wanted_day, rect_extra=("day",))
     per_window = matched.groupBy("window_id").agg(F.sum("n").alias("points"))

@@ -102,3 +102,29 @@ def test_wide_rectangles_use_blocks_exactly(spark, pts, boxes):
     rdf = spark.createDataFrame(rects, "rid int, x1 double, y1 double, x2 double, y2 double")
     got = count_points_in_rects(weighted_points(pdf), rdf, ("rid",), (-0.3, 0.2), 0.01)
     assert {(r.rid, r.t): r.n for r in got.collect()} == want
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(points)
+def test_grid_arithmetic_equals_rectangle_join(spark, pts):
+    from hotcube.operators.spatial_join import grid_rect_counts, grid_rectangles
+
+    pts = pts + [(0.1 * i, 0.1 * j, 1) for i in range(0, 11, 3) for j in range(0, 6, 2)]
+    pdf = spark.createDataFrame([(float(x), float(y), t) for x, y, t in pts], "lon double, lat double, t int")
+    rects = grid_rectangles(spark, SPEC).drop("ring")
+    want = count_points_in_rects(weighted_points(pdf), rects, ("cx", "cy"), (SPEC.x0, SPEC.y0), SPEC.size)
+    got = grid_rect_counts(pdf, SPEC)
+    assert {(r.cx, r.cy, r.t): r.n for r in got.collect()} == {(r.cx, r.cy, r.t): r.n for r in want.collect()}
+
+
+def test_shuffled_rectangle_join_equals_broadcast(spark, monkeypatch):
+    from hotcube.operators import spatial_join
+    from hotcube.operators.spatial_join import xy_points
+
+    pts = [(0.013 * i % 1.2, 0.007 * i % 0.9, 1 + i % 3) for i in range(400)] + [(0.5, 0.5, 1)] * 50
+    pdf = spark.createDataFrame([(float(x), float(y), t) for x, y, t in pts], "lon double, lat double, t int")
+    rdf = spark.createDataFrame([(1, 0.0, 0.0, 1.0, 0.5), (2, 0.25, 0.1, 0.75, 0.8), (3, 0.5, 0.5, 0.5, 0.5)], "rid int, x1 double, y1 double, x2 double, y2 double")
+    broadcast = {tuple(r) for r in count_points_in_rects(xy_points(pdf), rdf, ("rid",), (0.0, 0.0), 0.01).collect()}
+    monkeypatch.setattr(spatial_join, "BROADCAST_ROW_LIMIT", 0)
+    shuffled = {tuple(r) for r in count_points_in_rects(xy_points(pdf), rdf, ("rid",), (0.0, 0.0), 0.01).collect()}
+    assert broadcast == shuffled and len(broadcast) > 0
