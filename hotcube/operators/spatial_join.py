@@ -83,11 +83,6 @@ def rect_extent(rects: DataFrame, origin: tuple[float, float], size: float) -> t
     return int(row["ring"]) + 4 * (levels + 1) * int(row["rows"]), levels
 
 
-def expanded_rows(rects: DataFrame, origin: tuple[float, float], size: float) -> int:
-    """Upper bound of the rows that expanding ``rects`` produces (one small aggregate job)."""
-    return rect_extent(rects, origin, size)[0]
-
-
 def edge_buckets(rects: DataFrame, keep: Sequence[str], origin: tuple[float, float], size: float) -> DataFrame:
     """The ring of buckets along each rectangle's edges: first and last row, first and last column.
 
