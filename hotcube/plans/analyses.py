@@ -92,8 +92,9 @@ def area_points(points: DataFrame, grids: DataFrame) -> DataFrame:
     """Each point once per study area containing it, with that area's grid columns.
 
     A short area table (checked against a limit) is inlined into the plan as a
-    literal array, and each point keeps the areas whose closed envelope and step
-    range contain it, with no join.  A longer table goes through the bucketed
+    literal array; each point is paired with every area in the same task and
+    keeps the areas whose closed envelope and step range contain it, with no
+    join and no shuffle.  A longer table goes through the bucketed
     point-in-rectangle join instead.
     """
     fields = ("area_id", "x0", "x1", "y0", "y1", "cell_size", "steps", "nx", "ny", "n_cells")
@@ -109,11 +110,10 @@ def area_points(points: DataFrame, grids: DataFrame) -> DataFrame:
             "lon", "lat", "t", *[F.lit(None).cast(grids.schema[f].dataType).alias(f) for f in fields]
         )
     lits = F.array(*[F.struct(*[F.lit(r[f]).alias(f) for f in fields]) for r in rows])
-    inside = F.filter(
-        lits,
-        lambda a: F.col("lon").between(a["x0"], a["x1"]) & F.col("lat").between(a["y0"], a["y1"]) & (F.col("t") <= a["steps"]),
+    paired = points.select("lon", "lat", "t", F.explode(lits).alias("a")).select("lon", "lat", "t", "a.*")
+    return paired.where(
+        F.col("lon").between(F.col("x0"), F.col("x1")) & F.col("lat").between(F.col("y0"), F.col("y1")) & (F.col("t") <= F.col("steps"))
     )
-    return points.select("lon", "lat", "t", F.explode(inside).alias("a")).select("lon", "lat", "t", "a.*")
 
 
 def hotspots_by_area(points: DataFrame, areas: DataFrame, k: int = 50) -> DataFrame:
