@@ -1,16 +1,17 @@
 """Hot-spot analyses: points -> counts -> Gi* -> ranked cells.
 
-Each function builds one lazy plan.  The trip table is scanned once: the cell
-counts feed both the neighbourhood sums and the global moments, and Spark
-reuses the counts' shuffle for both.  Only the ranked rows leave the cluster.
+The trip table is scanned once: the cell counts (no larger than the occupied
+cells) are checkpointed to the session's checkpoint folder and feed both the
+neighbourhood sums and the global moments.  Only the ranked rows leave the
+cluster.
 
 * sparse: scores only cells within one step of an occupied cell (every other
   cell has ``s = 0`` and a negative score), so its cost follows the data, not
   the grid; this is the default for fine grids.
 * dense: scores every cube cell, so empty cells can enter the ranking when
   fewer than ``k`` cells score at or above zero.
-* spatial join: counts come from joining points to closed grid rectangles, so
-  a point on a shared edge counts in every rectangle it touches.
+* spatial join: counts come from testing points against the closed grid
+  rectangles, so a point on a shared edge counts in every rectangle it touches.
 """
 
 from __future__ import annotations
