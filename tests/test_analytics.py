@@ -125,3 +125,15 @@ def test_cluster_summary_matches_members(spark, data_root):
 def test_ingested_path_equals_text_path(spark, data_root):
     d = f"{data_root}/sf0.01"
     assert sorted(map(tuple, jobs.hotspots_sparse_ingested(spark, d).collect())) == sorted(map(tuple, jobs.hotspots_sparse(spark, d).collect()))
+
+
+def test_sampled_hotspots_track_the_exact_ranking(spark, data_root):
+    """A 10% sample's top 50 should fall almost entirely within the exact top 200 (all 50 do on these tables)."""
+    from hotcube.grid import DEFAULT_GRID as g
+
+    d = f"{data_root}/sf0.01"
+    sampled = jobs.hotspots_sampled(spark, d).collect()
+    assert len(sampled) == 50 and sorted(r.rank for r in sampled) == list(range(50))
+    exact = jobs.sort_scores(spark, d).where(F.col("position") < 200).collect()
+    best = {(r.cy * g.size + g.y0, r.cx * g.size + g.x0, r.t - 1) for r in exact}
+    assert sum((r.lat, r.lon, r.time_step) in best for r in sampled) >= 45
