@@ -27,25 +27,39 @@ def global_moments(counts: DataFrame, spec: GridSpec | GridColumns = DEFAULT_GRI
 
     One row (per grid for ``GridColumns``).  With no points the sums are 0 and so
     are the mean and deviation.  A negative rounding result under the square root
-    is taken as 0.
+    is taken as 0.  The sum of squares is kept exact as a decimal; the reported
+    ``total_sq`` is null if it no longer fits in 64 bits.
     """
     g = grid_values(spec)
     by = carried(spec)
     sums = counts.groupBy(*by).agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total"),
-        F.coalesce(F.sum(F.col("n") * F.col("n")), F.lit(0)).cast("bigint").alias("total_sq"),
+        F.coalesce(F.sum(squared(F.col("n"))), F.lit(0)).alias("_sq"),
     )
     cells = as_col(g["total_cells"]).cast("bigint")
     m = F.col("total") / cells
-    var = F.col("total_sq") / cells - F.col("m") * F.col("m")
+    var = F.col("_sq").cast("double") / cells - F.col("m") * F.col("m")
     return (
         sums.withColumn("cells", cells)
         .withColumn("m", m)
         .withColumn("sd", F.sqrt(F.greatest(var, F.lit(0.0))))
+        .withColumn("total_sq", F.col("_sq").try_cast("bigint"))
         .select(*by, *MOMENTS)
     )
 
 
+def squared(n):
+    """``n * n`` as an exact 38-digit decimal.
+
+    A 64-bit sum of squares overflows once the counts are large (a cell with a
+    few billion points, or many cells with hundreds of millions); the decimal
+    sum does not, and its conversion to double is the nearest double, the same
+    as the 64-bit value gives while that fits.
+    """
+    d = n.cast("decimal(38,0)")
+    return d * d
+
+
 def score(sums: DataFrame, moments: DataFrame, spec: GridSpec | GridColumns = DEFAULT_GRID) -> DataFrame:
     """Add ``w`` and the Gi* ``z`` to cells with neighbourhood sums ``s``."""
     g = grid_values(spec)

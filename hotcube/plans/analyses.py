@@ -26,7 +26,7 @@ from hotcube.operators.cube import CELL, cell_counts
 from hotcube.operators.points import assign_cell, envelope_filter, parse_points, within_steps
 from hotcube.operators.ranking import HOTSPOT_COLUMNS, rank_cells, rank_within, to_hotspots
 from hotcube.operators.spatial_join import grid_rect_counts
-from hotcube.operators.stats import dense_scores, gi_star_scores
+from hotcube.operators.stats import dense_scores, gi_star_scores, squared
 from hotcube.session import materialize
 from hotcube.sources.trips import DROPOFF_LAT, DROPOFF_LON, DROPOFF_TIME, PICKUP_LAT, PICKUP_LON, PICKUP_TIME
 
@@ -166,7 +166,7 @@ def daily_hotspot_reports(counts: DataFrame, spec: GridSpec = DEFAULT_GRID, k: i
         F.coalesce(F.sum(F.when(F.col("dt") == 1, F.col("n"))), F.lit(0)).cast("bigint").alias("s_next"),
     )
     per_step = counts.groupBy(F.col("t").alias("as_of")).agg(
-        F.sum("n").alias("tot"), F.sum(F.col("n") * F.col("n")).alias("tot_sq")
+        F.sum("n").alias("tot"), F.sum(squared(F.col("n"))).alias("tot_sq")
     )
     days = counts.sparkSession.range(1, steps + 1, numPartitions=1).select(F.col("id").cast("int").alias("as_of"))
     running = Window.orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)
@@ -175,11 +175,11 @@ def daily_hotspot_reports(counts: DataFrame, spec: GridSpec = DEFAULT_GRID, k: i
         .select(
             "as_of",
             F.sum(F.coalesce("tot", F.lit(0))).over(running).cast("bigint").alias("total"),
-            F.sum(F.coalesce("tot_sq", F.lit(0))).over(running).cast("bigint").alias("total_sq"),
+            F.sum(F.coalesce("tot_sq", F.lit(0))).over(running).alias("total_sq"),
         )
         .withColumn("cells", F.lit(spec.cells).cast("bigint") * F.col("as_of"))
         .withColumn("m", F.col("total") / F.col("cells"))
-        .withColumn("sd", F.sqrt(F.greatest(F.col("total_sq") / F.col("cells") - F.col("m") * F.col("m"), F.lit(0.0))))
+        .withColumn("sd", F.sqrt(F.greatest(F.col("total_sq").cast("double") / F.col("cells") - F.col("m") * F.col("m"), F.lit(0.0))))
     )
     reports = sums.withColumn("as_of", F.explode(F.sequence(F.col("t"), F.lit(steps))))
     s = F.when(F.col("t") == F.col("as_of"), F.col("s_all") - F.col("s_next")).otherwise(F.col("s_all"))

@@ -129,3 +129,13 @@ def test_many_study_areas_use_the_join(spark, monkeypatch):
     monkeypatch.setattr(an, "AREA_LIMIT_INLINE", 1)
     joined = sorted(map(tuple, an.hotspots_by_area(pts, areas).collect()))
     assert inline == joined and {r[0] for r in inline} == {1, 2}
+
+
+def test_moments_do_not_overflow(spark):
+    # Counts far beyond any real month, to check the sum of squares stays exact.
+    counts = spark.createDataFrame([(0, 0, t, 3_000_000_000) for t in range(1, 32)], "cx int, cy int, t int, n bigint")
+    m = stats.global_moments(counts).first()
+    n = DEFAULT_GRID.total_cells
+    total, total_sq = 31 * 3_000_000_000, 31 * 3_000_000_000 ** 2
+    assert m.total == total and m.total_sq is None
+    assert math.isclose(m.sd, math.sqrt(total_sq / n - (total / n) ** 2), rel_tol=1e-12)
