@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import Any
 
 
 @dataclass(frozen=True)
@@ -62,10 +63,12 @@ DEFAULT_GRID = GridSpec()
 class GridColumns:
     """Grid parameters read from columns, for analysing many grids in one job.
 
-    Each row carries its grid in the columns named here (for example after
-    joining points to a table of study areas).  The operators accept this in place
-    of a ``GridSpec`` and keep the columns in ``carry`` as grouping keys; they
-    depend only on the grid id, so grouping by them does not change any group.
+    Rows carry the grid key (``area_id`` by default).  When ``grids`` is given
+    (a small table with one row per grid holding the columns named here), only
+    the key travels through shuffles and the operators join the grid columns
+    back, broadcast, where they need them.  Without it every row carries all
+    grid columns, which the operators then keep as grouping keys; they depend
+    only on the grid key, so grouping by them does not change any group.
     """
 
     key: str = "area_id"
@@ -78,10 +81,27 @@ class GridColumns:
     ny: str = "ny"
     steps: str = "steps"
     total_cells: str = "n_cells"
+    grids: Any = field(default=None, compare=False, hash=False)
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return (self.x0, self.y0, self.size, self.nx, self.ny, self.steps, self.total_cells)
 
     @property
     def carry(self) -> tuple[str, ...]:
-        return (self.key, self.x0, self.y0, self.size, self.nx, self.ny, self.steps, self.total_cells)
+        return (self.key,) if self.grids is not None else (self.key, *self.columns)
+
+
+def attach_grid(df, spec: "GridSpec | GridColumns"):
+    """Join the grid columns onto rows that carry only the grid key (broadcast, one row per grid)."""
+    from pyspark.sql import functions as F
+
+    if not isinstance(spec, GridColumns) or spec.grids is None:
+        return df
+    missing = [c for c in spec.columns if c not in df.columns]
+    if not missing:
+        return df
+    return df.join(F.broadcast(spec.grids.select(spec.key, *missing)), spec.key)
 
 
 def grid_values(spec: "GridSpec | GridColumns") -> dict:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotcube.functions.cells import NEIGHBOUR_OFFSETS, as_col
-from hotcube.grid import DEFAULT_GRID, GridColumns, GridSpec, carried, grid_values
+from hotcube.grid import DEFAULT_GRID, GridColumns, GridSpec, attach_grid, carried, grid_values
 
 CELL = ("cx", "cy", "t")
 
@@ -30,6 +30,13 @@ def _offsets():
     )
 
 
+def _grid_cols(spec) -> tuple[str, ...]:
+    """Grid columns the bounds test reads when they are not grouping keys."""
+    if isinstance(spec, GridColumns) and spec.grids is not None:
+        return (spec.nx, spec.ny, spec.steps)
+    return ()
+
+
 def cell_counts(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Points per cell: ``by..., cx, cy, t, n`` for occupied cells only.
 
@@ -46,19 +53,20 @@ def cell_neighbours(counts: DataFrame, spec: GridSpec | GridColumns = DEFAULT_GR
     """
     g = grid_values(spec)
     by = carried(spec)
-    expanded = counts.select(*by, *CELL, *keep, F.inline(_offsets()))
-    return expanded.select(
-        *by,
-        *CELL,
-        (F.col("cx") + F.col("dx")).alias("ncx"),
-        (F.col("cy") + F.col("dy")).alias("ncy"),
-        (F.col("t") + F.col("dt")).alias("nt"),
-        *keep,
-    ).where(
+    counts = attach_grid(counts, spec)
+    expanded = counts.select(*by, *CELL, *keep, *_grid_cols(spec), F.inline(_offsets())).withColumns(
+        {
+            "ncx": F.col("cx") + F.col("dx"),
+            "ncy": F.col("cy") + F.col("dy"),
+            "nt": F.col("t") + F.col("dt"),
+        }
+    )
+    in_bounds = (
         F.col("ncx").between(F.lit(0), as_col(g["nx"]) - 1)
         & F.col("ncy").between(F.lit(0), as_col(g["ny"]) - 1)
         & F.col("nt").between(F.lit(1), as_col(g["steps"]))
     )
+    return expanded.where(in_bounds).select(*by, *CELL, "ncx", "ncy", "nt", *keep)
 
 
 def neighbourhood_sum(counts: DataFrame, spec: GridSpec | GridColumns = DEFAULT_GRID) -> DataFrame:

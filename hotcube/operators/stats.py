@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotcube.functions.cells import as_col, gi_star, neighbour_weight
-from hotcube.grid import DEFAULT_GRID, GridColumns, GridSpec, carried, grid_values
+from hotcube.grid import DEFAULT_GRID, GridColumns, GridSpec, attach_grid, carried, grid_values
 from hotcube.operators.cube import CELL, neighbourhood_sum, space_time_cube
 from hotcube.session import materialize
 
@@ -36,6 +36,7 @@ def global_moments(counts: DataFrame, spec: GridSpec | GridColumns = DEFAULT_GRI
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total"),
         F.coalesce(F.sum(squared(F.col("n"))), F.lit(0)).alias("_sq"),
     )
+    sums = attach_grid(sums, spec)
     cells = as_col(g["total_cells"]).cast("bigint")
     m = F.col("total") / cells
     var = F.col("_sq").cast("double") / cells - F.col("m") * F.col("m")
@@ -67,7 +68,7 @@ def score(sums: DataFrame, moments: DataFrame, spec: GridSpec | GridColumns = DE
     w = neighbour_weight(F.col("cx"), F.col("cy"), F.col("t"), g["nx"], g["ny"], g["steps"])
     if by:
         key = spec.key
-        joined = sums.join(moments.select(key, "m", "sd"), key)
+        joined = attach_grid(sums.join(moments.select(key, "m", "sd"), key), spec)
         m, sd = F.col("m"), F.col("sd")
     else:
         joined = sums

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from hotcube.functions.cells import cell_index
 from hotcube.functions.steps import StepRule, day_of_month
-from hotcube.grid import DEFAULT_GRID, GridColumns, GridSpec
+from hotcube.grid import DEFAULT_GRID, GridColumns, GridSpec, attach_grid
 from hotcube.operators.cube import CELL, cell_counts
 from hotcube.operators.points import assign_cell, envelope_filter, parse_points, within_steps
 from hotcube.operators.ranking import HOTSPOT_COLUMNS, rank_cells, rank_within, to_hotspots
@@ -118,18 +118,24 @@ def area_points(points: DataFrame, grids: DataFrame) -> DataFrame:
 
 
 def hotspots_by_area(points: DataFrame, areas: DataFrame, k: int = 50) -> DataFrame:
-    """The sparse top ``k`` per study area: ``area_id, rank, lat, lon, time_step, z``."""
-    g = GridColumns()
-    pts = area_points(points, area_grids(areas))
-    cells = pts.withColumns(
-        {
-            "cx": cell_index(F.col("lon"), F.col("x0"), F.col("cell_size"), F.col("nx")),
-            "cy": cell_index(F.col("lat"), F.col("y0"), F.col("cell_size"), F.col("ny")),
-        }
+    """The sparse top ``k`` per study area: ``area_id, rank, lat, lon, time_step, z``.
+
+    Only ``area_id`` travels with the cells through the shuffles; the grid
+    columns of the (small, size-checked) area table are joined back, broadcast,
+    where the bounds, moments and corners need them.
+    """
+    grids = area_grids(areas)
+    g = GridColumns(grids=grids)
+    pts = area_points(points, grids)
+    cells = pts.select(
+        "area_id",
+        cell_index(F.col("lon"), F.col("x0"), F.col("cell_size"), F.col("nx")).alias("cx"),
+        cell_index(F.col("lat"), F.col("y0"), F.col("cell_size"), F.col("ny")).alias("cy"),
+        "t",
     )
     counts = cell_counts(cells, by=g.carry)
     scores = gi_star_scores(counts, g)
-    ranked = rank_within(scores, ("area_id",), k)
+    ranked = attach_grid(rank_within(scores, ("area_id",), k), g)
     return ranked.select(
         "area_id",
         "rank",
