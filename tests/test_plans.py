@@ -31,3 +31,11 @@ def test_range_join_is_an_equi_join(spark, data_root):
 def test_dense_cube_join_has_no_python(spark, data_root):
     text = plan_text(jobs.hotspots_dense(spark, f"{data_root}/sf0.001"))
     assert "Python" not in text and "CartesianProduct" not in text
+
+
+def test_per_area_shuffles_carry_only_the_area_key(spark, data_root):
+    import re
+
+    text = plan_text(jobs.hotspots_by_study_area(spark, f"{data_root}/sf0.001"))
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", text)
+    assert keys and all("cell_size" not in k and "n_cells" not in k for k in keys)
