@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,7 @@ END = 0
 #: Sequences that one task may number.
 PER_TASK = 1 << 32
 #: Words whose ids a worker remembers.
-REMEMBERED = 600_000
+REMEMBERED = 1_500_000
 #: A word and one mark after it; the tokenizer never joins the two.
 MARKED = re.compile(r"(.*[^\W\d_])([.,;:!?])", re.DOTALL)
 
@@ -50,23 +52,28 @@ class WordTokenizer:
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def ids(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
-        words = text.split(" ")
-        if "" in words[1:]:
-            return self._encode([text])[0]
-        words[1:] = [" " + w for w in words[1:]]
-        known = self.known
-        if missing := set(words).difference(known):
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit numbers."""
+        known, missing, found = self.known, set(), []
+        for text in texts:
+            words = text.split(" ")
+            if "" in words[1:]:
+                found.append(([], self._encode([text])))
+                continue
+            words[1:] = [" " + w for w in words[1:]]
+            ids = list(map(known.get, words))
+            missing.update(w for w, i in zip(words, ids) if i is None)
+            found.append((words, ids))
+        if missing:
             parts = {w: m.groups() if (m := MARKED.fullmatch(w)) else (w,) for w in missing}
             new = list({p for ps in parts.values() for p in ps}.difference(known))
             known.update(zip(new, self._encode(new)))
-            known.update((w, b"".join(map(known.__getitem__, ps))) for w, ps in parts.items())
-        out = b"".join(map(known.__getitem__, words))
-        if len(known) > REMEMBERED:
-            known.clear()
+            known.update((w, known[ps[0]] + known[ps[1]]) for w, ps in parts.items() if len(ps) > 1)
+        out = [b"".join([known[w] if i is None else i for w, i in zip(words, ids)] if words else ids) for words, ids in found]
+        if len(known) > REMEMBERED:  # the first half stays: frequent words are met early
+            self.known = dict(islice(known.items(), REMEMBERED // 2))
         return out
 
 
@@ -140,10 +147,10 @@ def pack_documents(
         words, open_ = tokenizer(tokenizer_path), Sequences(limits, number=TaskContext.get().partitionId() * PER_TASK)
         end = np.array([END], "<u4").tobytes()
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
-                answers = [words.ids(t or "") + end for t in part.column(1).to_pylist()]
-                prompts = [words.ids(t or "") for t in part.column(2).to_pylist()] if len(columns) > 2 else [b""] * len(answers)
+            for at in range(0, len(batch), 500):
+                part = batch.slice(at, 500)
+                answers = [i + end for i in words.ids([t or "" for t in part.column(1).to_pylist()])]
+                prompts = words.ids([t or "" for t in part.column(2).to_pylist()]) if len(columns) > 2 else [b""] * len(answers)
                 ids = [p + a for p, a in zip(prompts, answers)]
                 lengths = np.array([len(i) // 4 for i in ids])
                 rows = list(open_.pack(lengths, np.array([len(a) // 4 for a in answers])))
