@@ -56,13 +56,18 @@ def _window(word: bytes) -> bytes:
 
 
 def _contexts(texts: list[str]) -> dict[bytes, int]:
-    """For each word, before how many different neighbours it stands: copies of a text add nothing."""
-    seen: dict[bytes, set] = defaultdict(set)
+    """Between how many different neighbours each word stands; a text counts only if most of its word pairs are new, so that copies add nothing."""
+    seen: set[tuple[bytes, bytes]] = set()
+    before, after = defaultdict(set), defaultdict(set)
     for text in texts:
         words = _words(text)
-        for before, word in zip([b"", *words], words):
-            seen[word].add(before)
-    return {w: len(s) for w, s in seen.items()}
+        pairs = set(zip([b"", *words], [*words, b""]))
+        if 2 * len(pairs - seen) > len(pairs):
+            for a, b in pairs:
+                before[b].add(a)
+                after[a].add(b)
+        seen |= pairs
+    return {w: min(len(before[w]), len(after[w])) for w in before if w}
 
 
 def _dictionary(size: int, counts: dict[bytes, int], seed: int) -> bytes:
@@ -83,7 +88,7 @@ def train(samples: list[tuple[str, int]], seed: int = 7) -> ToxicityModel | None
         return None
     marks, common = _contexts(toxic), _contexts(ordinary)
     total_marks, total_common = max(1, sum(marks.values())), max(1, sum(common.values()))
-    least = min(8, max(2, len(toxic) // 100))
+    least = min(15, max(3, len(toxic) // 40))
     telling = {w: n for w, n in marks.items() if n >= least and n / total_marks > 10 * (common.get(w, 0) + 0.5) / total_common}
     frequent = dict(sorted(common.items(), key=lambda x: (-x[1], x[0]))[:3000])
     body = _dictionary(COMMON_BYTES, frequent, seed) + CARRIER
