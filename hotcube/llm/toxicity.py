@@ -32,7 +32,7 @@ CUT = 0.7
 #: Longer words (text without spaces) are read in overlapping pieces.
 PIECE, STEP = 48, 32
 #: Words whose savings a worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 #: Precedes each window and ends both dictionaries, so that every frame holds a match and none is stored raw.
 CARRIER = b" ~those words~"
 PUNCTUATION = bytes.maketrans(b".,;:!?\"()[]{}", b"             ")
@@ -104,7 +104,7 @@ def train(samples: list[tuple[str, int]], seed: int = 7) -> ToxicityModel | None
     return ToxicityModel(model.toxic, model.ordinary, float(best[len(best) // 2]) - 0.5)
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def _state(toxic: bytes, ordinary: bytes):
     """Compressors and remembered savings of a model; a Python worker keeps them between tasks."""
     def compressor(content: bytes) -> zstandard.ZstdCompressor:
