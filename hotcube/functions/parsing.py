@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 # with white space allowed around it.
 DECIMAL_PATTERN = r"^\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
 # Accepted time text, checked before the calendar check of the pattern parser.
-TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # Reasons a trip row is rejected, in the order the checks run.
 BAD_TIME = "bad_pickup_time"

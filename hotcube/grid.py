@@ -93,15 +93,13 @@ class GridColumns:
 
 
 def attach_grid(df, spec: "GridSpec | GridColumns"):
-    """Join the grid columns onto rows that carry only the grid key (broadcast, one row per grid)."""
-    from pyspark.sql import functions as F
-
+    """Join the grid columns onto rows that carry only the grid key (one row per grid; Spark broadcasts them if they are small)."""
     if not isinstance(spec, GridColumns) or spec.grids is None:
         return df
     missing = [c for c in spec.columns if c not in df.columns]
     if not missing:
         return df
-    return df.join(F.broadcast(spec.grids.select(spec.key, *missing)), spec.key)
+    return df.join(spec.grids.select(spec.key, *missing), spec.key)
 
 
 def grid_values(spec: "GridSpec | GridColumns") -> dict:

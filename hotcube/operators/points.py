@@ -36,7 +36,7 @@ def parse_points(
     """
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}, got {on_error!r}")
-    require_columns(trips, (time_col, lon_col, lat_col), "trip table")
+    require_columns(trips.columns, (time_col, lon_col, lat_col), "trip table")
     ts = parse_timestamp(time_col)
     lon = parse_decimal(lon_col)
     lat = parse_decimal(lat_col)

@@ -4,21 +4,16 @@
   from per-task sketches, so no exact distinct set is built;
 * quantiles of the per-cell counts: Spark's ``percentile_approx`` (a
   Greenwald-Khanna style summary);
-* heavy cells: a Misra-Gries summary per task, merged with the
-  mergeable-summaries rule.  With ``k`` counters the estimate of a cell is at
-  most its count and at least its count minus ``P / (k + 1)`` for ``P`` points.
+* heavy cells: ``approx_top_k``, a frequent-items sketch.
 """
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hotcube.session import materialize
-
 CELL = ("cx", "cy", "t")
 
 
@@ -36,52 +31,23 @@ def approx_count_quantiles(counts: DataFrame, levels=(0.5, 0.9, 0.99), accuracy:
     )
 
 
-def _task_summary(counters: int):
-    """Per task: exact counts of its cells, cut to the ``counters`` largest minus the next one."""
-
-    def summarize(batches):
-        seen = None
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            part = pdf.groupby(list(CELL)).size()
-            seen = part if seen is None else seen.add(part, fill_value=0)
-        if seen is not None and len(seen):
-            seen = seen.sort_values(ascending=False)
-            cut = float(seen.iloc[counters]) if len(seen) > counters else 0.0
-            kept = seen.iloc[:counters] - cut
-            kept = kept[kept > 0].reset_index(name="c")
-            yield pd.DataFrame(
-                {
-                    "cx": kept["cx"].astype("Int32"),
-                    "cy": kept["cy"].astype("Int32"),
-                    "t": kept["t"].astype("Int32"),
-                    "c": kept["c"].astype("int64"),
-                    "points": 0,
-                }
-            )
-        # One row without a cell carries the task's number of points.
-        yield pd.DataFrame({"cx": pd.array([None], "Int32"), "cy": pd.array([None], "Int32"), "t": pd.array([None], "Int32"), "c": [0], "points": [rows]})
-
-    return summarize
-
-
 def approx_heavy_cells(cells: DataFrame, phi: float = 0.001) -> DataFrame:
     """Cells holding about ``phi`` of all points or more: ``cx, cy, t, n_est``.
 
     Every cell with ``n >= phi * P`` is returned, no cell with ``n < phi * P / 2``
-    is, and ``n - phi * P / 2 <= n_est <= n``.  Each task emits at most ``k``
-    counters (``k + 1 >= 2 / phi``) and its row count; the counters are summed
-    per cell, and the ``(k + 1)``-th largest sum is subtracted (merge step).
+    is, and ``n_est`` is within ``phi * P / 2`` of ``n``.  Spark's frequent-items
+    sketch tracks cell numbers; its error is at most 3.5 / tracked of all points.
     """
-    k = math.ceil(2.0 / phi)
-    summaries = cells.select(*CELL).mapInPandas(
-        _task_summary(k), "cx int, cy int, t int, c bigint, points bigint"
+    tracked = 1 << math.ceil(math.log2(20 / phi))
+    code = (F.col("cx").cast("bigint") * (1 << 40)) + (F.col("cy").cast("bigint") * (1 << 20)) + F.col("t")
+    top = cells.select(code.alias("_code")).agg(
+        F.expr(f"approx_top_k(_code, {math.ceil(2 / phi)}, {tracked})").alias("_top"), F.count(F.lit(1)).alias("_total")
+    )
+    found = top.select("_total", F.inline("_top")).where(F.col("count") >= F.lit(0.75 * phi) * F.col("_total"))
+    low = F.lit((1 << 20) - 1)
+    return found.select(
+        F.shiftright("item", 40).cast("int").alias("cx"),
+        F.shiftright("item", 20).bitwiseAND(low).cast("int").alias("cy"),
+        F.col("item").bitwiseAND(low).cast("int").alias("t"),
+        F.col("count").cast("bigint").alias("n_est"),
     )
-    summaries = materialize(summaries)
-    total = summaries.agg(F.sum("points").alias("P")).select("P").scalar()
-    merged = summaries.where(F.col("cx").isNotNull()).groupBy(*CELL).agg(F.sum("c").alias("c"))
-    top = merged.orderBy(F.col("c").desc()).limit(k + 1)
-    cut = top.agg(F.when(F.count(F.lit(1)) > k, F.min("c")).otherwise(0).alias("cut")).select("cut").scalar()
-    est = merged.withColumn("n_est", F.col("c") - cut).where(F.col("n_est") > 0)
-    return est.where(F.col("n_est") >= F.lit(phi / 2.0) * total).select(*CELL, F.col("n_est").cast("bigint"))

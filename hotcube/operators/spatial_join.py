@@ -10,12 +10,11 @@ exact closed test decides.
 
 The data side stays small:
 
-* when the expanded rectangles fit under a broadcast limit (a bound computed
-  from the rectangles without expanding them), points join them where they
-  are and only aggregated counts are shuffled; otherwise points are first
-  reduced to one weighted row per distinct position (a pickup stand holding a
-  large share of all rows becomes a few rows) and both sides are shuffled on
-  the bucket key, with adaptive execution splitting a hot bucket;
+* points are first reduced to one weighted row per distinct position (a pickup
+  stand holding a large share of all rows becomes a few rows), and then meet the
+  rectangles on the bucket key and whatever else both sides share, such as the
+  day; a rectangle side under a checked size is broadcast, and adaptive execution
+  splits a hot bucket of a larger one;
 * only the ring of buckets along a rectangle's edge needs the exact test.  A
   bucket strictly inside on both axes is wholly contained (by monotonicity),
   and the inside of each bucket row is covered by aligned blocks of 1, 2, 4,
@@ -140,81 +139,33 @@ def count_points_in_rects(
     origin: tuple[float, float],
     size: float,
     point_keys: Sequence[str] = ("t",),
-    match: Column | None = None,
-    rect_extra: Sequence[str] = (),
+    shared: Sequence[str] = (),
 ) -> DataFrame:
     """Points per rectangle: ``rect_keys..., point_keys..., n`` for ``n > 0``.
 
     ``points`` holds ``x, y, point_keys...`` and optionally a weight ``n`` (1 when
     absent); ``rects`` holds ``rect_keys..., x1, y1, x2, y2`` with closed edges.
-    ``match`` is an optional extra condition between a rectangle and a point (for
-    example a requested day); ``rect_extra`` names rectangle columns it needs.
-
-    When the expanded rectangles fit under the broadcast limit, the points are
-    read once and never shuffled: each point looks up the rectangles whose edge
-    ring holds its bucket, and emits its exact edge matches plus one record for
-    its bucket's total; one map-side-combined aggregation serves both.
-    Otherwise points are first reduced to one weighted row per distinct
-    position, and both sides are shuffled on the bucket key.
+    ``shared`` names those point keys that ``rects`` has too, for example a
+    requested day: a rectangle then counts only points that are equal there.
     """
     if "n" not in points.columns:
         points = points.withColumn("n", F.lit(1).cast("bigint"))
-    keep = list(dict.fromkeys([*rect_keys, *rect_extra]))
+    keep = [*rect_keys, *shared]
     rows, levels = rect_extent(rects, origin, size)
     edges = edge_buckets(rects, keep, origin, size)
     blocks = interior_blocks(rects, keep, origin, size, levels)
     if rows <= BROADCAST_ROW_LIMIT:
-        edge_counts, totals = _counts_in_one_pass(points, edges, keep, origin, size, point_keys, match)
-        blocks = F.broadcast(blocks)
-    else:
-        weighted = points.groupBy("x", "y", *point_keys).agg(F.sum("n").alias("n"))
-        pts = _bucketed(weighted, origin, size)
-        totals = pts.groupBy("bx", "by", *point_keys).agg(F.sum("n").alias("n"))
-        edge = edges.join(pts, ["bx", "by"])
-        edge = edge.where(F.col("x").between(F.col("x1"), F.col("x2")) & F.col("y").between(F.col("y1"), F.col("y2")))
-        if match is not None:
-            edge = edge.where(match)
-        edge_counts = edge.select(*rect_keys, *point_keys, "n")
-    inner = blocks.join(block_totals(totals, levels, point_keys), ["level", "k", "by"])
-    if match is not None:
-        inner = inner.where(match)
-    both = edge_counts.select(*rect_keys, *point_keys, "n").unionByName(inner.select(*rect_keys, *point_keys, "n"))
+        edges, blocks = F.broadcast(edges), F.broadcast(blocks)
+    weighted = points.groupBy("x", "y", *point_keys).agg(F.sum("n").alias("n"))
+    pts = _bucketed(weighted, origin, size)
+    totals = pts.groupBy("bx", "by", *point_keys).agg(F.sum("n").alias("n"))
+    edge = pts.join(edges, ["bx", "by", *shared])
+    edge = edge.where(F.col("x").between(F.col("x1"), F.col("x2")) & F.col("y").between(F.col("y1"), F.col("y2")))
+    inner = block_totals(totals, levels, point_keys).join(blocks, ["level", "k", "by", *shared])
+    both = edge.select(*rect_keys, *point_keys, "n").unionByName(inner.select(*rect_keys, *point_keys, "n"))
     return both.groupBy(*rect_keys, *point_keys).agg(F.sum("n").cast("bigint").alias("n"))
 
 
-def _counts_in_one_pass(points, edges, keep, origin, size, point_keys, match):
-    """Edge matches and per-bucket totals from a single read of the points.
-
-    The broadcast side holds the edge-ring rows plus one marker row for each
-    bucket that has any, and points left-join it on their bucket.  Every point
-    then meets exactly one row that stands for its bucket total (its bucket's
-    marker, or the null row when no edge ring crosses the bucket), besides the
-    edge rows it is tested against.  One map-side-combined aggregation counts
-    both kinds.
-    """
-    from hotcube.session import materialize
-
-    markers = edges.select("bx", "by").distinct().withColumn("_marker", F.lit(True))
-    side = edges.withColumn("_marker", F.lit(False)).unionByName(markers, allowMissingColumns=True)
-    joined = _bucketed(points, origin, size).join(F.broadcast(side), ["bx", "by"], "left")
-    is_total = F.coalesce(F.col("_marker"), F.lit(True))
-    edge_hit = ~is_total & F.col("x").between(F.col("x1"), F.col("x2")) & F.col("y").between(F.col("y1"), F.col("y2"))
-    if match is not None:
-        edge_hit = edge_hit & match
-    kept = joined.where(is_total | edge_hit).select(
-        *point_keys,
-        "n",
-        is_total.alias("_total"),
-        *[F.when(~is_total, F.col(c)).alias(c) for c in keep],
-        F.when(is_total, F.col("bx")).alias("bx"),
-        F.when(is_total, F.col("by")).alias("by"),
-    )
-    combined = materialize(kept.groupBy("_total", *keep, "bx", "by", *point_keys).agg(F.sum("n").alias("n")))
-    edge_counts = combined.where(~F.col("_total")).select(*keep, *point_keys, "n")
-    totals = combined.where(F.col("_total")).select("bx", "by", *point_keys, "n")
-    return edge_counts, totals
-
-
 def xy_points(points: DataFrame, x: str = "lon", y: str = "lat", extra: Sequence[str] = ("t",)) -> DataFrame:
     """Points renamed to ``x, y`` for the rectangle joins."""
     return points.select(F.col(x).alias("x"), F.col(y).alias("y"), *extra)
@@ -296,9 +247,10 @@ def grid_rectangles(spark: SparkSession, spec) -> DataFrame:
 
 def daily_join_totals(rect_counts: DataFrame) -> DataFrame:
     """Per step: non-empty rectangle rows (``cells``) and matched points; ``t`` null is the total."""
-    return rect_counts.rollup("t").agg(
-        F.count(F.lit(1)).cast("bigint").alias("cells"), F.sum("n").cast("bigint").alias("matches")
-    )
+    cells, matches = F.count(F.lit(1)).cast("bigint").alias("cells"), F.sum("n").cast("bigint").alias("matches")
+    steps = rect_counts.groupBy("t").agg(cells, matches)
+    total = steps.agg(*(F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("cells", "matches")))
+    return steps.unionByName(total.withColumn("t", F.lit(None).cast("int")))
 
 
 def cumulative_cells(spark: SparkSession, totals: DataFrame, steps: int) -> DataFrame:

@@ -77,9 +77,6 @@ def hotspots_spatial_join(spark: SparkSession, points: DataFrame, spec: GridSpec
 
 # ---- many grids in one job ---------------------------------------------------------------
 
-AREA_LIMIT_INLINE = 256
-
-
 def area_grids(areas: DataFrame) -> DataFrame:
     """Study areas with their derived shape: ``nx, ny`` (ceil of the double quotient) and ``n_cells``."""
     nx = F.greatest(F.ceil((F.col("x1") - F.col("x0")) / F.col("cell_size")), F.lit(1)).cast("int")
@@ -92,37 +89,21 @@ def area_grids(areas: DataFrame) -> DataFrame:
 def area_points(points: DataFrame, grids: DataFrame) -> DataFrame:
     """Each point once per study area containing it, with that area's grid columns.
 
-    A short area table (checked against a limit) is inlined into the plan as a
-    literal array; each point is paired with every area in the same task and
-    keeps the areas whose closed envelope and step range contain it, with no
-    join and no shuffle.  A longer table goes through the bucketed
-    point-in-rectangle join instead.
+    The areas are rectangles that points join by bucket; see ``points_in_rects``.
     """
+    from hotcube.operators.spatial_join import points_in_rects
+
     fields = ("area_id", "x0", "x1", "y0", "y1", "cell_size", "steps", "nx", "ny", "n_cells")
-    rows = grids.limit(AREA_LIMIT_INLINE + 1).collect()
-    if len(rows) > AREA_LIMIT_INLINE:
-        from hotcube.operators.spatial_join import points_in_rects
-
-        rects = grids.select(*fields, F.col("x0").alias("_x1"), F.col("y0").alias("_y1"), F.col("x1").alias("_x2"), F.col("y1").alias("_y2"))
-        matched = points_in_rects(points, rects)
-        return matched.where(F.col("t") <= F.col("steps")).select("lon", "lat", "t", *fields)
-    if not rows:
-        return points.where(F.lit(False)).select(
-            "lon", "lat", "t", *[F.lit(None).cast(grids.schema[f].dataType).alias(f) for f in fields]
-        )
-    lits = F.array(*[F.struct(*[F.lit(r[f]).alias(f) for f in fields]) for r in rows])
-    paired = points.select("lon", "lat", "t", F.explode(lits).alias("a")).select("lon", "lat", "t", "a.*")
-    return paired.where(
-        F.col("lon").between(F.col("x0"), F.col("x1")) & F.col("lat").between(F.col("y0"), F.col("y1")) & (F.col("t") <= F.col("steps"))
-    )
+    rects = grids.select(*fields, F.col("x0").alias("_x1"), F.col("y0").alias("_y1"), F.col("x1").alias("_x2"), F.col("y1").alias("_y2"))
+    matched = points_in_rects(points, rects)
+    return matched.where(F.col("t") <= F.col("steps")).select("lon", "lat", "t", *fields)
 
 
 def hotspots_by_area(points: DataFrame, areas: DataFrame, k: int = 50) -> DataFrame:
     """The sparse top ``k`` per study area: ``area_id, rank, lat, lon, time_step, z``.
 
     Only ``area_id`` travels with the cells through the shuffles; the grid
-    columns of the (small, size-checked) area table are joined back, broadcast,
-    where the bounds, moments and corners need them.
+    columns of the area table are joined back where the bounds, moments and corners need them.
     """
     grids = area_grids(areas)
     g = GridColumns(grids=grids)

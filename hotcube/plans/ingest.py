@@ -38,16 +38,16 @@ def typed_pickups(trips: DataFrame) -> DataFrame:
 def write_typed(typed: DataFrame, path: str) -> str:
     """Write the typed table partitioned by day, replacing what is there.
 
-    No shuffle by day: an uneven day would land in one task.  Each task writes
-    its rows sorted by day, one file per day it holds.
+    The rows are rebalanced by day: a large day is split into several files and
+    small ones share a task, so the number of files follows the size of the data.
     """
-    typed.write.mode("overwrite").partitionBy("day").parquet(path)
+    typed.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(path)
     return path
 
 
 def write_points_by_step(points: DataFrame, path: str) -> str:
     """Write point rows partitioned by step ``t`` so that one step reads one folder."""
-    points.write.mode("overwrite").partitionBy("t").parquet(path)
+    points.hint("rebalance", "t").write.mode("overwrite").partitionBy("t").parquet(path)
     return path
 
 

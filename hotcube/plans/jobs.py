@@ -2,8 +2,8 @@
 
 The folder holds ``trips.parquet`` (raw trip rows, all text), and for some jobs
 ``study_areas.parquet``, ``zones.parquet`` or ``query_windows.parquet``.  Every
-job returns a lazy DataFrame over the whole input; nothing is collected except
-the one-row grid specification of a study area.
+job covers the whole input.  Jobs that read an intermediate table more than once
+write it as soon as they are called; only bounded values reach the driver.
 """
 
 from __future__ import annotations
@@ -338,22 +338,25 @@ def daily_hotspot_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed pickup table (partitioned by day) written and read back; rejects go to quarantine.
 
-    Outputs live under the checkpoint folder at fixed paths, so running the job
-    again replaces them.
+    Every run writes a new folder under the checkpoint folder, so an earlier
+    result stays readable while and after another input is ingested.
     """
     from hotcube.plans.ingest import ingest_trips, read_typed
-    from hotcube.session import checkpoint_root
+    from hotcube.session import run_folder
 
-    root = f"{checkpoint_root(spark)}/trip-ingest"
+    root = run_folder(spark, "trip-ingest")
     typed_path, _ = ingest_trips(trips_table(spark, data_dir), f"{root}/pickups", f"{root}/quarantine")
     return read_typed(spark, typed_path)
 
 
 def trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected trip rows with the reason of their first failing check."""
+    """Rejected trip rows with the reason of their first failing check, written as a table of their own and read back."""
     from hotcube.operators.quality import quarantine
+    from hotcube.session import run_folder
 
-    return quarantine(trips_table(spark, data_dir))
+    rejected, path = quarantine(trips_table(spark, data_dir)), run_folder(spark, "trip-quarantine")
+    rejected.write.parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 def trip_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -443,8 +446,10 @@ def window_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     windows = table(spark, data_dir, "query_windows").select("window_id", "x1", "y1", "x2", "y2", "day")
     pts = xy_points(pickup_points(spark, data_dir))
-    wanted_day = F.col("day").isNull() | (F.col("t") == F.col("day"))
-    matched = count_points_in_rects(pts, windows, ("window_id",), RECT_ORIGIN, RECT_BUCKET, match=wanted_day, rect_extra=("day",))
+    # The few windows without a day ask for each day, so that all of them can be joined by day.
+    days = F.when(F.col("day").isNull(), F.sequence(F.lit(1), F.lit(31))).otherwise(F.array("day"))
+    daily = windows.withColumn("t", F.explode(days))
+    matched = count_points_in_rects(pts, daily, ("window_id",), RECT_ORIGIN, RECT_BUCKET, shared=("t",))
     per_window = matched.groupBy("window_id").agg(F.sum("n").alias("points"))
     return windows.select("window_id").join(per_window, "window_id", "left").select(
         "window_id", F.coalesce("points", F.lit(0)).cast("bigint").alias("points")

@@ -8,6 +8,7 @@ columns by name; Parquet then reads only those columns from storage.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,31 +50,33 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def require_columns(df: DataFrame, columns: Sequence[str], what: str) -> None:
-    missing = [c for c in columns if c not in df.columns]
+def require_columns(found: Sequence[str], columns: Sequence[str], what: str) -> None:
+    missing = [c for c in columns if c not in found]
     if missing:
-        raise ValueError(f"{what} lacks required column(s) {missing}; found {df.columns}")
+        raise ValueError(f"{what} lacks required column(s) {missing}; found {list(found)}")
 
 
 def read_trip_csv(spark: SparkSession, folder: str, columns: Sequence[str] = PICKUP_COLUMNS) -> DataFrame:
     """Read a folder of header CSV trip files and return ``columns`` as text.
 
-    Columns are found by header name, in any order, and the others are ignored.
-    Nothing is inferred: every value comes back as the file's text, surrounding
-    spaces included.  Raises ``ValueError`` when a needed header is missing.
+    Columns are found by each file's own header, in any order, and the others are
+    ignored.  Nothing is inferred: every value comes back as the file's text,
+    surrounding spaces included.  Raises ``ValueError`` naming the first file that
+    lacks a needed column.  Files without a single line are passed over.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("mode", "PERMISSIVE")
-        .option("multiLine", False)
-        .csv(folder)
-    )
-    require_columns(df, columns, f"CSV folder {folder}")
-    return df.select(*columns)
+    reader = spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE").option("multiLine", False)
+    alike: dict[tuple[str, ...], list[str]] = {}
+    for row in spark.read.format("binaryFile").load(folder).select("path").orderBy("path").collect():  # names only
+        header = tuple(reader.csv(row["path"]).columns)
+        if header:
+            require_columns(header, columns, f"CSV file {row['path']}")
+            alike.setdefault(header, []).append(row["path"])
+    if not alike:
+        raise ValueError(f"CSV folder {folder} holds no file with a header")
+    return reduce(DataFrame.unionByName, (reader.csv(paths).select(*columns) for paths in alike.values()))
 
 
 def project_trips(trips: DataFrame, columns: Sequence[str] = PICKUP_COLUMNS) -> DataFrame:
     """Keep only the pickup time, longitude and latitude text of each trip row."""
-    require_columns(trips, columns, "trip table")
+    require_columns(trips.columns, columns, "trip table")
     return trips.select(*columns)

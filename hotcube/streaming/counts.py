@@ -37,7 +37,7 @@ def trip_stream(spark: SparkSession, source: str, fmt: str = "parquet", files_pe
     """Trip rows arriving as files in ``source`` (all columns text)."""
     reader = spark.readStream.schema(TRIP_SCHEMA).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True)
+        reader = reader.option("header", True).option("enforceSchema", False)  # a file with other columns fails
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if glob:
@@ -55,7 +55,9 @@ def _snapshots(spark: SparkSession, table: str) -> DataFrame | None:
 
     try:
         return spark.read.schema(COUNT_SCHEMA).parquet(f"{table}/snapshot")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -24,7 +24,9 @@ APPLIED_SCHEMA = "batch_id string, version bigint"
 def _applied(spark: SparkSession, table: str) -> DataFrame:
     try:
         return spark.read.schema(APPLIED_SCHEMA).parquet(f"{table}/_applied")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], APPLIED_SCHEMA)
 
 
@@ -43,7 +45,10 @@ def read_counts(spark: SparkSession, table: str) -> DataFrame:
 
 
 def merge_counts(spark: SparkSession, table: str, batch_counts: DataFrame, batch_id: str) -> bool:
-    """Add ``batch_counts`` (``cx, cy, t, n``) into the table; False if the batch was applied before."""
+    """Add ``batch_counts`` (``cx, cy, t, n``) into the table; False if the batch was applied before.
+
+    A table takes one writer at a time.
+    """
     applied = _applied(spark, table)
     if applied.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
         return False

@@ -116,7 +116,7 @@ def test_space_time_cube_and_zero_fill(spark):
     assert filled.agg(F.sum("n"), F.count(F.lit(1))).first() == (1, 68200)
 
 
-def test_many_study_areas_use_the_join(spark, monkeypatch):
+def test_study_areas_count_their_own_points(spark):
     from hotcube.plans import analyses as an
 
     rows = [("2015-01-15 10:00:00", "-73.985", "40.755")] * 3 + [("2015-01-16 10:00:00", "-73.975", "40.745")]
@@ -125,10 +125,13 @@ def test_many_study_areas_use_the_join(spark, monkeypatch):
         [(1, "a", -74.25, -73.7, 40.5, 40.9, 0.01, 31), (2, "b", -74.0, -73.9, 40.7, 40.8, 0.025, 31), (3, "c", 0.0, 1.0, 0.0, 1.0, 0.5, 3)],
         "area_id bigint, area_name string, x0 double, x1 double, y0 double, y1 double, cell_size double, steps int",
     )
-    inline = sorted(map(tuple, an.hotspots_by_area(pts, areas).collect()))
-    monkeypatch.setattr(an, "AREA_LIMIT_INLINE", 1)
-    joined = sorted(map(tuple, an.hotspots_by_area(pts, areas).collect()))
-    assert inline == joined and {r[0] for r in inline} == {1, 2}
+    found = {}
+    for r in an.hotspots_by_area(pts, areas).collect():
+        found.setdefault(r.area_id, []).append((r.rank, r.lat, r.lon, r.time_step, r.z))
+    assert set(found) == {1, 2}
+    spec = GridSpec(-74.25, -73.7, 40.5, 40.9, 0.01, 31)
+    alone = an.hotspots_sparse(an.point_counts(pts, spec), spec)
+    assert sorted(found[1]) == sorted((r.rank, r.lat, r.lon, r.time_step, r.z) for r in alone.collect())
 
 
 def test_moments_do_not_overflow(spark):

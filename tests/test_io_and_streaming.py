@@ -78,6 +78,25 @@ def test_csv_scan_by_header_name(spark, scratch_dir):
         read_trip_csv(spark, os.path.join(scratch_dir, "partial"))
 
 
+def test_csv_files_with_headers_of_their_own(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "mixed")
+    os.makedirs(folder)
+    for name, text in {"a.csv": "x,y,z\n1,2,3\n", "b.csv": "z,extra,x,y\n6,0,4,5\n", "empty.csv": ""}.items():
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(text)
+    assert {tuple(r) for r in read_trip_csv(spark, folder, ("x", "y", "z")).collect()} == {("1", "2", "3"), ("4", "5", "6")}
+    with pytest.raises(ValueError, match="a.csv.*extra"):
+        read_trip_csv(spark, folder, ("x", "extra"))
+
+
+def test_two_ingested_inputs_stay_readable(spark, data_root):
+    from hotcube.plans import jobs
+
+    small = jobs.trip_ingest(spark, f"{data_root}/sf0.001")
+    before = small.count()
+    assert jobs.trip_ingest(spark, f"{data_root}/sf0.01").count() > before == small.count()
+
+
 def test_ingest_rerun_replaces_output(spark, scratch_dir):
     trips = full_rows(spark, ROWS)
     typed, quarantine = os.path.join(scratch_dir, "typed"), os.path.join(scratch_dir, "quarantine")

@@ -51,3 +51,15 @@ def test_drop_and_fail_modes(spark):
         trip_points(df, on_error="fail").collect()
     with pytest.raises(ValueError):
         trip_points(df, on_error="ignore")
+
+
+def test_time_may_not_end_in_a_line_break(spark):
+    df = spark.createDataFrame([("2015-01-15 10:00:00\n",), ("2015-01-15 10:00:00",)], "v string")
+    assert [r.t is None for r in df.select(parse_timestamp("v").alias("t")).collect()] == [True, False]
+
+
+def test_join_totals_of_no_matches(spark):
+    from hotcube.operators.spatial_join import daily_join_totals
+
+    none = spark.createDataFrame([], "cx int, cy int, t int, n bigint")
+    assert [tuple(r) for r in daily_join_totals(none).collect()] == [(None, 0, 0)]
