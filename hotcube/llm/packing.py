@@ -30,8 +30,8 @@ MAX_TOKENS, MAX_SEGMENTS, MAX_LOSS_TOKENS = 1024, 256, 1024
 END = 0
 #: Sequences that one task may number.
 PER_TASK = 1 << 32
-#: Words whose ids a worker remembers.
-REMEMBERED = 1_000_000
+#: Words whose ids a worker remembers, without marks after them.
+REMEMBERED = 700_000
 #: A word and one mark after it; the tokenizer never joins the two.
 MARKED = re.compile(r"(.*[^\W\d_])([.,;:!?])", re.DOTALL)
 
@@ -56,7 +56,7 @@ class WordTokenizer:
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        known, missing, found = self.known, set(), []
+        known, missing, found, here = self.known, set(), [], {}
         for text in texts:
             words = text.split(" ")
             if "" in words[1:]:
@@ -70,8 +70,8 @@ class WordTokenizer:
             parts = {w: m.groups() if (m := MARKED.fullmatch(w)) else (w,) for w in missing}
             new = list({p for ps in parts.values() for p in ps}.difference(known))
             known.update(zip(new, self._encode(new)))
-            known.update((w, known[ps[0]] + known[ps[1]]) for w, ps in parts.items() if len(ps) > 1)
-        out = [b"".join([known[w] if i is None else i for w, i in zip(words, ids)] if words else ids) for words, ids in found]
+            here = {w: b"".join(map(known.__getitem__, ps)) for w, ps in parts.items()}
+        out = [b"".join([here[w] if i is None else i for w, i in zip(words, ids)] if words else ids) for words, ids in found]
         if len(known) > REMEMBERED:  # the first half stays: frequent words are met early
             self.known = dict(islice(known.items(), REMEMBERED // 2))
         return out

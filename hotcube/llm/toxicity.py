@@ -32,7 +32,7 @@ CUT = 0.7
 #: Longer words (text without spaces) are read in overlapping pieces.
 PIECE, STEP = 48, 32
 #: Words whose savings a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 #: Precedes each window and ends both dictionaries, so that every frame holds a match and none is stored raw.
 CARRIER = b" ~those words~"
 PUNCTUATION = bytes.maketrans(b".,;:!?\"()[]{}", b"             ")
