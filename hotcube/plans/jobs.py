@@ -332,6 +332,20 @@ def daily_hotspot_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.daily_hotspot_reports(pickup_counts(spark, data_dir))
 
 
+def hotspot_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each day's pickups that fall into the 50 hottest places of the days before."""
+    from hotcube.operators import validation
+
+    return validation.hotspot_backtest(spark, pickup_counts(spark, data_dir))
+
+
+def autocorrelation_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moran's I of pickups per grid cell for neighbourhoods of 1 to 10 cells."""
+    from hotcube.operators import validation
+
+    return validation.autocorrelation_by_distance(spark, pickup_counts(spark, data_dir))
+
+
 # ---- ingestion and data quality ------------------------------------------------------------
 
 
@@ -440,6 +454,22 @@ def zone_daily_top(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return top.join(names, "zone_id", "left").select("t", "rank", "zone_id", "zone_name", "n")
 
 
+def zone_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gi* of every named zone and day, zones being neighbours where their rectangles touch."""
+    from hotcube.functions.parsing import strip_blank
+    from hotcube.operators import zones
+
+    named = table(spark, data_dir, "zones").withColumn("zone_name", strip_blank("zone_name"))
+    return zones.zone_hotspots(zone_point_counts(spark, data_dir), named, DEFAULT_GRID.steps)
+
+
+def zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips from each named zone to each named zone."""
+    from hotcube.operators import zones
+
+    return zones.zone_flows(trips_table(spark, data_dir), table(spark, data_dir, "zones"))
+
+
 def window_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups per query window and requested day (null day: any day); 0 when none match."""
     from hotcube.operators.spatial_join import count_points_in_rects, xy_points

@@ -158,6 +158,26 @@ ZONE_DAILY_TOP_SQL = f"""{ZONE_COUNTS_SQL},
 ranked AS (SELECT t, CAST(row_number() OVER (PARTITION BY t ORDER BY n DESC, zone_id) AS INTEGER) AS rank, zone_id, n FROM zone_counts)
 SELECT r.t, r.rank, r.zone_id, trim(z.zone_name, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) AS zone_name, r.n
 FROM ranked r JOIN zones z USING (zone_id) WHERE r.rank <= 5"""
+ZONE_HOTSPOTS_SQL = f"""{ZONE_COUNTS_SQL},
+every AS (
+  SELECT z.*, CAST(d.t AS INTEGER) AS t, coalesce(c.n, 0) AS n
+  FROM zones z CROSS JOIN range(1, 32) d(t) LEFT JOIN zone_counts c ON c.zone_id = z.zone_id AND c.t = d.t
+),
+moments AS (SELECT count(*) AS cells, sum(n) / count(*) AS m, sqrt(greatest(sum(n * n) / count(*) - (sum(n) / count(*)) * (sum(n) / count(*)), 0)) AS sd FROM every),
+touching AS (
+  SELECT a.zone_id, b.zone_id AS neighbour FROM zones a JOIN zones b ON a.x1 <= b.x2 AND b.x1 <= a.x2 AND a.y1 <= b.y2 AND b.y1 <= a.y2
+),
+sums AS (
+  SELECT p.zone_id, CAST(d.t AS INTEGER) AS t, CAST(sum(e.n) AS BIGINT) AS s, count(*) AS w
+  FROM touching p JOIN every e ON e.zone_id = p.neighbour JOIN range(1, 32) d(t) ON abs(d.t - e.t) <= 1 GROUP BY p.zone_id, d.t
+),
+scores AS (
+  SELECT e.*, s, w, CASE WHEN sd > 0 THEN (s - m * w) / (sd * sqrt((cells * w - w * w) / (cells - 1))) END AS z
+  FROM every e JOIN sums USING (zone_id, t) CROSS JOIN moments
+)
+SELECT CASE WHEN z IS NOT NULL THEN CAST(row_number() OVER (ORDER BY z DESC NULLS LAST, zone_id, t) - 1 AS INTEGER) END AS rank, zone_id,
+       trim(zone_name, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) AS zone_name, t, n, s, w, z
+FROM scores"""
 WINDOW_RANGE_COUNTS_SQL = f"""WITH {PARSED_PICKUPS_SQL},
 matched AS (
   SELECT w.window_id, count(*) AS points
@@ -379,3 +399,58 @@ SPATIAL_RANGE_QUERY_SQL = f"{PREFIX} SELECT t, {{'x': lon, 'y': lat}} AS point F
 TRIP_INGEST_SQL = f"""WITH {PARSED_PICKUPS_SQL}
 SELECT ts AS pickup_ts, lon AS pickup_longitude, lat AS pickup_latitude, CAST(day(ts) AS INTEGER) AS day
 FROM parsed WHERE ts IS NOT NULL AND lon IS NOT NULL AND lat IS NOT NULL"""
+
+
+def _decimal(column: str) -> str:
+    """A position column as a double, null where its text is no decimal."""
+    text = f"trim({column}, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))"
+    return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN TRY_CAST({text} AS DOUBLE) END"
+
+
+# Trips between zones: both ends of a trip must be readable, its times need not be.
+ZONE_FLOWS_SQL = f"""WITH runs AS (
+  SELECT row_number() OVER () AS trip, {_decimal("pickup_longitude")} AS lon, {_decimal("pickup_latitude")} AS lat,
+         {_decimal("dropoff_longitude")} AS to_lon, {_decimal("dropoff_latitude")} AS to_lat
+  FROM trips
+),
+starts AS (SELECT trip, zone_id AS from_zone FROM runs JOIN zones ON lon BETWEEN x1 AND x2 AND lat BETWEEN y1 AND y2),
+ends AS (SELECT trip, zone_id AS to_zone FROM runs JOIN zones ON to_lon BETWEEN x1 AND x2 AND to_lat BETWEEN y1 AND y2)
+SELECT from_zone, to_zone, CAST(count(*) AS BIGINT) AS trips FROM starts JOIN ends USING (trip) GROUP BY from_zone, to_zone"""
+
+# Planar cells of the default grid with the cells around them.
+PLANAR_SQL = f"""WITH {PARSED_PICKUPS_SQL}, {GRID_CELLS_SQL},
+planar AS (SELECT CAST(x.i AS INTEGER) AS cx, CAST(y.i AS INTEGER) AS cy FROM range(55) x(i), range(40) y(i))"""
+HOTSPOT_BACKTEST_SQL = f"""{PLANAR_SQL},
+known AS (
+  SELECT d.d, p.cx, p.cy, coalesce(sum(c.n), 0) AS c
+  FROM planar p CROSS JOIN range(2, 32) d(d) LEFT JOIN counts c ON c.cx = p.cx AND c.cy = p.cy AND c.t < d.d GROUP BY ALL
+),
+by_day AS (SELECT d, sum(c) / 2200 AS m, sqrt(greatest(sum(c * c) / 2200 - (sum(c) / 2200) * (sum(c) / 2200), 0)) AS sd FROM known GROUP BY d),
+sums AS (
+  SELECT a.d, a.cx, a.cy, sum(b.c) AS s, count(*) AS w
+  FROM known a JOIN known b ON a.d = b.d AND abs(a.cx - b.cx) <= 1 AND abs(a.cy - b.cy) <= 1 GROUP BY ALL
+),
+hot AS (
+  SELECT d, cx, cy FROM sums JOIN by_day USING (d) WHERE sd > 0
+  QUALIFY row_number() OVER (PARTITION BY d ORDER BY (s - m * w) / (sd * sqrt((2200 * w - w * w) / 2199)) DESC, cx, cy) <= 50
+),
+found AS (
+  SELECT d.d, coalesce(sum(c.n), 0) AS points, coalesce(sum(c.n) FILTER (h.cx IS NOT NULL), 0) AS hits
+  FROM range(2, 32) d(d) LEFT JOIN counts c ON c.t = d.d LEFT JOIN hot h ON h.d = d.d AND h.cx = c.cx AND h.cy = c.cy GROUP BY d.d
+)
+SELECT CAST(d AS INTEGER) AS d, CAST(points AS BIGINT) AS points, CAST(hits AS BIGINT) AS hits,
+       CASE WHEN points > 0 THEN hits / points END AS hit_rate, CASE WHEN points > 0 THEN hits / points / (50 / 2200) END AS accuracy_index
+FROM found"""
+AUTOCORRELATION_BY_DISTANCE_SQL = f"""{PLANAR_SQL},
+totals AS (SELECT p.cx, p.cy, coalesce(sum(c.n), 0) AS x FROM planar p LEFT JOIN counts c ON c.cx = p.cx AND c.cy = p.cy GROUP BY ALL),
+apart AS (SELECT cx, cy, CAST(x - avg(x) OVER () AS DOUBLE) AS d FROM totals),
+partners AS (
+  SELECT r.r, a.cx, a.cy, count(*) AS k, sum(a.d * b.d) AS joint
+  FROM range(1, 11) r(r), apart a, apart b
+  WHERE abs(a.cx - b.cx) <= r.r AND abs(a.cy - b.cy) <= r.r AND (a.cx <> b.cx OR a.cy <> b.cy) GROUP BY ALL
+),
+sums AS (SELECT r, CAST(sum(k) AS DOUBLE) AS w, CAST(sum(k * k) AS DOUBLE) AS k2, sum(joint) AS joint, (SELECT sum(d * d) FROM apart) AS own FROM partners GROUP BY r),
+moran AS (SELECT *, CASE WHEN own > 0 THEN 2200 / w * joint / own END AS i FROM sums)
+SELECT CAST(r AS INTEGER) AS r, CAST(w AS BIGINT) AS pairs, i AS moran_i,
+       (i + 1e0 / 2199) / sqrt((2200e0 * 2200 * 2 * w - 2200 * 4 * k2 + 3 * w * w) / (w * w * (2200e0 * 2200 - 1)) - 1e0 / 2199 / 2199) AS z
+FROM moran"""

@@ -40,6 +40,10 @@ CASES = [
     ("cumulative_cells", sql.CUMULATIVE_CELLS_SQL),
     ("zone_point_counts", sql.ZONE_POINT_COUNTS_SQL),
     ("zone_daily_top", sql.ZONE_DAILY_TOP_SQL),
+    ("zone_hotspots", sql.ZONE_HOTSPOTS_SQL),
+    ("zone_flows", sql.ZONE_FLOWS_SQL),
+    ("hotspot_backtest", sql.HOTSPOT_BACKTEST_SQL),
+    ("autocorrelation_by_distance", sql.AUTOCORRELATION_BY_DISTANCE_SQL),
     ("window_range_counts", sql.WINDOW_RANGE_COUNTS_SQL),
     ("sink_hotspot_lines", sql.HOTSPOTS_DENSE_SQL),
     ("sink_hotspot_tuples", sql.HOTSPOTS_SPARSE_TUPLES_SQL),
