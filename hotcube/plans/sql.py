@@ -187,6 +187,7 @@ matched AS (
 )
 SELECT w.window_id, CAST(coalesce(m.points, 0) AS BIGINT) AS points
 FROM query_windows w LEFT JOIN matched m USING (window_id)"""
+WINDOW_RANGE_COUNTS_LARGE_SQL = WINDOW_RANGE_COUNTS_SQL.replace("query_windows", "wide_windows")
 
 
 def _parsed(time_col: str, lon_col: str, lat_col: str, step_sql: str) -> str:

@@ -18,6 +18,7 @@ stop neither loses nor double counts rows.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +62,12 @@ def _snapshots(spark: SparkSession, table: str) -> DataFrame | None:
         return None
 
 
+def _latest(snapshots: DataFrame, before: int | None = None) -> int | None:
+    """Number of the latest snapshot (before another), from the names of the folders alone."""
+    numbers = {int(n) for f in snapshots.inputFiles() for n in re.findall(r"/batch_id=(\d+)/", f)}
+    return max((n for n in numbers if before is None or n < before), default=None)
+
+
 def write_updates(table: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch sink: write snapshot ``N`` from snapshot ``< N`` and the batch's updated cells."""
 
@@ -69,10 +76,9 @@ def write_updates(table: str) -> Callable[[DataFrame, int], None]:
         new = updates.select(*CELL, "n")
         snaps = _snapshots(spark, table)
         if snaps is not None:
-            before = snaps.where(F.col("batch_id") < batch_id)
-            last = before.agg(F.max("batch_id")).first()[0]
+            last = _latest(snaps, batch_id)
             if last is not None:
-                kept = before.where(F.col("batch_id") == last).select(*CELL, "n").join(new.select(*CELL), list(CELL), "left_anti")
+                kept = snaps.where(F.col("batch_id") == last).select(*CELL, "n").join(new.select(*CELL), list(CELL), "left_anti")
                 new = kept.unionByName(new)
         new.write.mode("overwrite").parquet(f"{table}/snapshot/batch_id={batch_id}")
 
@@ -84,8 +90,7 @@ def read_count_table(spark: SparkSession, table: str) -> DataFrame:
     snaps = _snapshots(spark, table)
     if snaps is None:
         return spark.createDataFrame([], "cx int, cy int, t int, n bigint")
-    latest = snaps.agg(F.max("batch_id").alias("batch_id"))
-    return snaps.join(latest, "batch_id").select(*CELL, F.col("n").cast("bigint"))
+    return snaps.where(F.col("batch_id") == _latest(snaps)).select(*CELL, F.col("n").cast("bigint"))
 
 
 def start_counts(
@@ -144,5 +149,4 @@ def hotspot_refresher(spark: SparkSession, table: str, out: str, spec: GridSpec
 def read_latest_hotspots(spark: SparkSession, out: str) -> DataFrame:
     """The top ``k`` stored by the latest batch."""
     top = spark.read.schema("rank int, lat double, lon double, time_step int, z double, batch_id bigint").parquet(f"{out}/top")
-    latest = top.agg(F.max("batch_id").alias("batch_id"))
-    return top.join(latest, "batch_id").select("rank", "lat", "lon", "time_step", "z")
+    return top.where(F.col("batch_id") == _latest(top)).select("rank", "lat", "lon", "time_step", "z")

@@ -44,7 +44,7 @@ def duck(data_dir):
     import duckdb
 
     con = duckdb.connect()
-    for name in ("trips", "zones", "study_areas", "query_windows"):
+    for name in ("trips", "zones", "study_areas", "query_windows", "wide_windows"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
     return con
 

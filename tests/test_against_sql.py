@@ -45,6 +45,7 @@ CASES = [
     ("hotspot_backtest", sql.HOTSPOT_BACKTEST_SQL),
     ("autocorrelation_by_distance", sql.AUTOCORRELATION_BY_DISTANCE_SQL),
     ("window_range_counts", sql.WINDOW_RANGE_COUNTS_SQL),
+    ("window_range_counts_large", sql.WINDOW_RANGE_COUNTS_LARGE_SQL),
     ("sink_hotspot_lines", sql.HOTSPOTS_DENSE_SQL),
     ("sink_hotspot_tuples", sql.HOTSPOTS_SPARSE_TUPLES_SQL),
     ("sink_full_ranking", sql.FULL_RANKING_SQL),
