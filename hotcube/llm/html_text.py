@@ -4,7 +4,9 @@ The first pass decides blocks by their own measures: blocks made of links, and
 blocks in parts of a page that never belong to the article, are dropped; long
 blocks with many function words are kept.  Short blocks and blocks with few
 function words stay undecided.  The second pass gives these the label of the
-nearest decided block, looking first inside their own part of the page.
+nearest decided block in their own part of the page.  Where there is none, an
+``<article>`` or ``<main>`` that holds most of the page's prose speaks against
+the blocks outside it.
 """
 
 from __future__ import annotations
@@ -127,12 +129,12 @@ def blocks(html: str) -> list[Block]:
     return out
 
 
-def _decided(block: Block, has_article: bool) -> bool | None:
+def _decided(block: Block) -> bool | None:
     """First pass: True keeps a block, False drops it, None leaves it undecided."""
     size = len(block.text)
     if block.other or block.linked > LINKED * size:
         return False
-    if not block.in_article and (has_article or "\N{COPYRIGHT SIGN}" in block.text and size < 3 * LONG):
+    if not block.in_article and "\N{COPYRIGHT SIGN}" in block.text and size < 3 * LONG:
         return False
     if size < LONG:
         return None
@@ -140,15 +142,24 @@ def _decided(block: Block, has_article: bool) -> bool | None:
     return True if sum(w in STOP_WORDS for w in words) >= PROSE * max(1, len(words)) else None
 
 
+def _hold_most(inside: list[bool], found: list[Block], labels: list[bool | None]) -> bool:
+    """True if the blocks ``inside`` have more prose than the others, or as much prose and more undecided text."""
+    more = {True: 0, None: 0, False: 0}
+    for block, label, within in zip(found, labels, inside):
+        more[label] += len(block.text) if within else -len(block.text)
+    return (more[True], more[None]) > (0, 0)
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, its blocks joined by single spaces; empty for null, empty and text-free pages.
 
-    Undecided blocks of a part without a decided one are kept: nothing speaks against them.
+    Undecided blocks of a part without a decided one are kept, unless they stand
+    outside an article element that holds most of the text.
     """
     found = blocks(html or "")
-    has_article = any(b.in_article and not b.other for b in found)
-    labels = [_decided(b, has_article) for b in found]
-    nearest: list[tuple[float, bool]] = [(float("inf"), True)] * len(found)
+    labels = [_decided(b) for b in found]
+    article_leads = _hold_most([b.in_article for b in found], found, labels)
+    nearest = [(float("inf"), b.in_article or not article_leads) for b in found]
     for order in (range(len(found)), range(len(found) - 1, -1, -1)):
         last: dict[int, tuple[int, bool]] = {}
         for i in order:

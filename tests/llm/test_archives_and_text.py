@@ -48,6 +48,13 @@ def test_pages_without_an_article_element_go_by_their_blocks():
     assert html_text.main_text(page) == f"Head {PROSE}Tail"
 
 
+def test_text_beside_an_article_element_goes_by_its_blocks():
+    teaser = '<article><a href="/next">Read next</a></article>'
+    assert html_text.main_text(f"<body><div><h1>Head</h1><p>{PROSE}</p><p>Tail</p></div>{teaser}") == f"Head {PROSE}Tail"
+    assert html_text.main_text(f"<body><div><p>{PROSE}</p></div><article><p>{PROSE}</p></article>") == f"{PROSE}{PROSE}".strip()
+    assert html_text.main_text(f"<body><div>Menu</div><main><p>{PROSE}</p><p>Tail</p></main><div>Imprint</div>") == f"{PROSE}Tail"
+
+
 def test_odd_pages(spark):
     pages = [(None,), ("",), ("plain <",), ("<p>a\u00a0\n b",), ("<script>x",), ("<p " + 'a="' * 2000,), ("<div>" * 3000 + "deep",)]
     got = [r.t for r in spark.createDataFrame(pages, "html string").select(html_text.extracted(F.col("html")).alias("t")).collect()]
