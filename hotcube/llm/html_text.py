@@ -6,7 +6,8 @@ blocks with many function words are kept.  Short blocks and blocks with few
 function words stay undecided.  The second pass gives these the label of the
 nearest decided block in their own part of the page.  Where there is none, an
 ``<article>`` or ``<main>`` that holds most of the page's prose speaks against
-the blocks outside it.
+the blocks outside it.  Labels of form fields are dropped, but a form may hold the
+whole page, so its other blocks are judged like any.
 """
 
 from __future__ import annotations
@@ -37,7 +38,9 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 RAW_TAGS = frozenset("script style textarea noscript template iframe svg math".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
 #: Parts of a page that are not its article.
-OTHER_TAGS = frozenset("head nav aside footer form button select dialog menu object audio video canvas".split())
+OTHER_TAGS = frozenset("head title nav aside footer button select dialog menu object audio video canvas".split())
+#: Inside a form, its buttons and the captions of its fields.
+FIELD_TAGS = frozenset(("label", "legend", "button"))
 #: Words in class, id or role attributes that mark such parts.
 OTHER_WORDS = frozenset(
     "ad ads advert advertisement advertising banner sponsor sponsored promo promotion cookie cookies consent gdpr notice notices alert popup modal "
@@ -60,6 +63,9 @@ class Block:
     part: int
     in_article: bool
     other: bool
+    in_form: bool
+    #: Directly in a form, without an element of its own.
+    loose: bool
 
 
 def blocks(html: str) -> list[Block]:
@@ -67,19 +73,21 @@ def blocks(html: str) -> list[Block]:
     out: list[Block] = []
     pieces: list[str] = []
     linked = links = at = parts = 0
-    # Open elements: tag, number of the page part, inside an article, inside another part.
-    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+    # Open elements: tag, number of the page part, inside an article, inside another part, inside a form.
+    stack: list[tuple[str, int, bool, bool, bool]] = [("", 0, False, False, False)]
 
     def flush() -> None:
         nonlocal linked
         if pieces and (text := " ".join("".join(pieces).split())):
-            out.append(Block(text, linked, *stack[-1][1:]))
+            out.append(Block(text, linked, *stack[-1][1:], stack[-1][0] == "form"))
         pieces.clear()
         linked = 0
 
     def add(text: str) -> None:
         nonlocal linked
         if text:
+            if stack[-1][0] == "head" and not text.isspace():  # text cannot stand in a head, so it has ended
+                stack.pop()
             text = unescape(text) if "&" in text else text
             pieces.append(text)
             linked += len(text) if links else 0
@@ -90,7 +98,8 @@ def blocks(html: str) -> list[Block]:
         if not found[2]:
             continue
         tag, attributes = found[2].lower(), found[3]
-        if tag in BLOCK_TAGS:
+        is_block = tag in BLOCK_TAGS or tag in FIELD_TAGS and stack[-1][4]
+        if is_block:
             flush()
         if found[1]:
             if tag == "a":
@@ -109,21 +118,28 @@ def blocks(html: str) -> list[Block]:
             links += 1
         if tag == "body":
             del stack[1:]
-        if tag in VOID_TAGS or attributes.endswith("/") or tag not in BLOCK_TAGS:
+        if tag in VOID_TAGS or attributes.endswith("/") or not is_block:
             continue
-        _, part, in_article, other = stack[-1]
+        if stack[-1][0] in ("title", "label", "button"):  # these hold no blocks: the end tag is missing
+            stack.pop()
+        if stack[-1][0] == "head" and tag != "title":
+            stack.pop()
+        _, part, in_article, other, in_form = stack[-1]
         marked = attributes and (
             any(not OTHER_WORDS.isdisjoint(re.split(r"[^a-z]+", m.lower())) for m in MARKS.findall(attributes)) or HIDDEN.search(attributes)
         )
         if tag in ARTICLE_TAGS and not marked:
             parts += 1
-            part, in_article, other = parts, True, other and stack[-1][0] != "form"
-        elif marked and tag != "body" or tag in OTHER_TAGS or tag == "header" and not in_article:
+            part, in_article, in_form = parts, True, False
+        elif marked and tag != "body" or tag in OTHER_TAGS or tag == "header" and not in_article or in_form and tag in FIELD_TAGS:
             parts += 1
             part, other = parts, True
+        elif tag == "form":
+            parts += 1
+            part, in_form = parts, True
         if tag in ("p", "li", "td", "tr", "dd", "dt", "option") and stack[-1][0] == tag:  # these close one another
             stack.pop()
-        stack.append((tag, part, in_article, other))
+        stack.append((tag, part, in_article, other, in_form))
     add(html[at:])
     flush()
     return out
@@ -154,12 +170,15 @@ def main_text(html: str | None) -> str:
     """The article of a page, its blocks joined by single spaces; empty for null, empty and text-free pages.
 
     Undecided blocks of a part without a decided one are kept, unless they stand
-    outside an article element that holds most of the text.
+    outside an article element that holds most of the text, or in a form that does
+    not.  Text directly in such a form belongs to its fields.
     """
     found = blocks(html or "")
     labels = [_decided(b) for b in found]
     article_leads = _hold_most([b.in_article for b in found], found, labels)
-    nearest = [(float("inf"), b.in_article or not article_leads) for b in found]
+    form_leads = _hold_most([b.in_form for b in found], found, labels)
+    labels = [False if b.loose and not form_leads else label for b, label in zip(found, labels)]
+    nearest = [(float("inf"), form_leads if b.in_form else b.in_article or not article_leads) for b in found]
     for order in (range(len(found)), range(len(found) - 1, -1, -1)):
         last: dict[int, tuple[int, bool]] = {}
         for i in order:

@@ -55,6 +55,21 @@ def test_text_beside_an_article_element_goes_by_its_blocks():
     assert html_text.main_text(f"<body><div>Menu</div><main><p>{PROSE}</p><p>Tail</p></main><div>Imprint</div>") == f"{PROSE}Tail"
 
 
+def test_a_form_around_the_page_keeps_its_text():
+    fields = "<label>Name <input></label><button>Send</button><select><option>One</select>"
+    assert html_text.main_text(f"<body><form><div><h1>Head</h1><p>{PROSE}</p>{fields}</div></form>") == f"Head {PROSE}".strip()
+    assert html_text.main_text(f"<body><form><div><article><p>{PROSE}</p></article></div>{fields}</form>") == PROSE.strip()
+    assert html_text.main_text(f"<body><form>{PROSE}<br>{PROSE}</form>") == f"{PROSE}{PROSE}".strip()
+    assert html_text.main_text(f"<body><p>{PROSE}</p><form><div>Your name</div>{fields}</form>") == PROSE.strip()
+    assert html_text.main_text(f"<body><form><label>Name<input><p>{PROSE}</p></form>") == PROSE.strip()
+
+
+def test_a_head_without_end_tag_ends_before_the_text():
+    for start in ("<html><head><title>T</title>", "<head><meta charset=utf-8><title>T</title><style>p{}</style>\n", "<head><title>T"):
+        assert html_text.main_text(f"{start}<p>{PROSE}</p><p>Tail</p>") == f"{PROSE}Tail"
+    assert html_text.main_text(f"<head><title>T</title>{PROSE}<p>Tail</p>") == f"{PROSE}Tail"
+
+
 def test_odd_pages(spark):
     pages = [(None,), ("",), ("plain <",), ("<p>a\u00a0\n b",), ("<script>x",), ("<p " + 'a="' * 2000,), ("<div>" * 3000 + "deep",)]
     got = [r.t for r in spark.createDataFrame(pages, "html string").select(html_text.extracted(F.col("html")).alias("t")).collect()]
