@@ -10,14 +10,14 @@ the documents' labels.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hotcube.llm.sampling import collected, labelled_sample
+from hotcube.llm.sampling import collected, labelled_sample, split_sample
 
 #: Bytes of a passage.
 PASSAGE = 400
@@ -97,31 +97,33 @@ def _gradients(m: PassageModel, x: np.ndarray, first: np.ndarray, y: np.ndarray,
     return {"W": x.T @ dh, "b": dh.sum(0), "V": r["h"].T @ dt, "U": r["h"].T @ dg, "w": (r["t"] * r["g"]).T @ de, "c": r["z"].T @ ds, "bias": ds.sum(keepdims=True)}
 
 
-def train(samples: list[tuple[str, int]], encoded: int = 24, gate: int = 12, epochs: int = 30, batch: int = 64, rate: float = 0.01, seed: int = 7) -> PassageModel | None:
-    """Fit on ``(text, label)`` rows with Adam; None if a class is missing.
+def train(samples: list[tuple[str, int]]) -> PassageModel | None:
+    """Fit and calibrate on ``(text, label)`` rows, a fifth of them kept apart for the latter; None if a class is missing."""
+    fit, held = [s for i, s in enumerate(samples) if i % 5], samples[::5]
+    if len({y for _, y in fit}) < 2 or len({y for _, y in held}) < 2:
+        fit = held = samples
+    model = learned(fit)
+    return model and calibrated(model, raw_scores(model, [(t or "").encode() for t, _ in held]), np.array([y for _, y in held]))
 
-    A fifth of the rows is kept apart; the scores are then shifted so that the
-    threshold which separates those best lies at ``CUT``.
-    """
+
+def learned(samples: list[tuple[str, int]], encoded: int = 24, gate: int = 12, epochs: int = 30, batch: int = 64, rate: float = 0.01, seed: int = 7) -> PassageModel | None:
+    """Weights fitted on ``(text, label)`` rows with Adam, not yet calibrated; None if a class is missing."""
     labels = np.array([y for _, y in samples], float)
     if len(set(labels)) < 2:
         return None
     bags = [passages([(t or "").encode()])[0] for t, _ in samples]
-    held = np.arange(len(bags)) % 5 == 0
-    if len(set(labels[held])) < 2 or len(set(labels[~held])) < 2:
-        held = np.zeros(len(bags), bool)
     rng = np.random.default_rng(seed)
     shapes = {"W": (WIDTH, encoded), "b": (encoded,), "V": (encoded, gate), "U": (encoded, gate), "w": (gate,), "c": (encoded,), "bias": (1,)}
     at = {k: rng.normal(0, 0.3, s) if k not in ("b", "bias") else np.zeros(s) for k, s in shapes.items()}
     mean, square = ({k: np.zeros(s) for k, s in shapes.items()} for _ in range(2))
-    share = {c: (labels[~held] == c).mean() for c in (0.0, 1.0)}
+    share = {c: (labels == c).mean() for c in (0.0, 1.0)}
 
     def gathered(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.concatenate([bags[i] for i in rows]), np.concatenate([[0], np.cumsum([len(bags[i]) for i in rows])[:-1]]).astype(int)
 
     step = 0
     for epoch in range(epochs):
-        order = rng.permutation(np.flatnonzero(~held))
+        order = rng.permutation(len(bags))
         for i in range(0, len(order), batch):
             rows = order[i : i + batch]
             y = labels[rows]
@@ -132,14 +134,16 @@ def train(samples: list[tuple[str, int]], encoded: int = 24, gate: int = 12, epo
                 mean[k] = 0.9 * mean[k] + 0.1 * grad
                 square[k] = 0.999 * square[k] + 0.001 * grad**2
                 at[k] = at[k] - rate * (1 - epoch / epochs) * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.999**step)) + 1e-8)
-    judged = np.flatnonzero(held) if held.any() else np.arange(len(bags))
-    scores, y = np.concatenate([_forward(PassageModel(**at), *gathered(judged[i : i + 512]))["s"] for i in range(0, len(judged), 512)]), labels[judged]
+    return PassageModel(**{k: v.astype(np.float32) for k, v in at.items()})
+
+
+def calibrated(model: PassageModel, scores: np.ndarray, y: np.ndarray) -> PassageModel:
+    """``model`` shifted so that the threshold which separates the raw scores of labelled documents best lies at ``CUT``."""
     edges = np.sort(scores)
     edges = np.concatenate([[edges[0] - 1], (edges[1:] + edges[:-1]) / 2])
     right = np.array([(scores[y == 1] >= t).mean() + (scores[y == 0] < t).mean() for t in edges])
     best = edges[np.isclose(right, right.max())]
-    at["bias"] = at["bias"] - best[len(best) // 2] + np.log(CUT / (1 - CUT))
-    return PassageModel(**{k: v.astype(np.float32) for k, v in at.items()})
+    return replace(model, bias=(model.bias - best[len(best) // 2] + np.log(CUT / (1 - CUT))).astype(np.float32))
 
 
 def _chunks(texts: list[bytes]) -> Iterator[list[bytes]]:
@@ -155,28 +159,41 @@ def _chunks(texts: list[bytes]) -> Iterator[list[bytes]]:
         yield run
 
 
-def scores(model: PassageModel, texts: list[bytes]) -> np.ndarray:
-    """Scores from 0 to 1 of whole texts."""
-    found = [_sigmoid(_forward(model, *passages(run))["s"]) for run in _chunks(texts)]
+def raw_scores(model: PassageModel, texts: list[bytes]) -> np.ndarray:
+    """Scores of whole texts before they are brought between 0 and 1."""
+    found = [_forward(model, *passages(run))["s"] for run in _chunks(texts)]
     return np.concatenate(found).astype(float) if found else np.zeros(0)
 
 
-def quality_score(model: PassageModel | None, text: Column) -> Column:
-    """Score from 0 to 1; ``CUT`` or more means good.  Null texts score as empty ones; without a model all score 0.5."""
-    if model is None:
-        return F.lit(0.5)
+def _scored(model: PassageModel, text: Column) -> Column:
+    """``raw_scores`` of a column of texts; null texts score as empty ones."""
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(scores(model, [t or b"" for t in texts.cast(pa.binary()).to_pylist()]))
+        return pa.array(raw_scores(model, [t or b"" for t in texts.cast(pa.binary()).to_pylist()]))
 
     return score(text)
 
 
+def quality_score(model: PassageModel | None, text: Column) -> Column:
+    """Score from 0 to 1; ``CUT`` or more means good.  Null texts score as empty ones; without a model all score 0.5."""
+    if model is None:
+        return F.lit(0.5)
+    return 1 / (1 + F.exp(-_scored(model, text)))
+
+
 def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, rows_per_class: int = 2500, max_chars: int = 20_000) -> PassageModel | None:
-    """Train on at most ``rows_per_class`` labelled documents per class, none over ``max_chars`` characters."""
-    sample = labelled_sample(docs, labels, "quality", rows_per_class, usable).where(F.length("text") <= max_chars)
-    return train(collected(sample, "text", "label"))
+    """Learn from at most ``rows_per_class`` labelled documents per class.
+
+    The weights are fitted on texts of up to ``max_chars`` characters and
+    calibrated on texts of every length, of which only the scores are collected.
+    """
+    training, held = split_sample(labelled_sample(docs, labels, "quality", rows_per_class, usable), 5)
+    model = learned(collected(training.where(F.length("text") <= max_chars), "text", "label"))
+    if model is None:
+        return None
+    found = np.array(collected(held.withColumn("score", _scored(model, F.col("text"))), "score", "label"))
+    return calibrated(model, found[:, 0], found[:, 1])
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, usable: Column | None = None) -> DataFrame:

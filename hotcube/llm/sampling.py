@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hotcube.session import materialize
+
 
 def outside_fold(folds: int, held_out: int) -> Column:
     """True for documents whose id does not fall into the held-out fold."""
@@ -35,6 +37,19 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, target: str, rows_per_cl
     return docs.select("doc_id", "text").join(chosen, "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("doc_id", "text", "label")
 
 
+def split_sample(sample: DataFrame, parts: int) -> tuple[DataFrame, DataFrame]:
+    """A labelled sample as documents to train on and, about one in ``parts``, others to calibrate on.
+
+    If the latter lack a class, all documents serve for both.
+    """
+    apart = F.pmod(F.xxhash64("doc_id", F.lit("apart")), F.lit(parts)) == 0
+    sample = materialize(sample.withColumn("_apart", apart))
+    classes = sample.groupBy("label").agg(F.max("_apart").alias("held"), F.min("_apart").alias("all_held")).collect()
+    if len(classes) < 2 or not all(c.held and not c.all_held for c in classes):
+        return sample.drop("_apart"), sample.drop("_apart")
+    return sample.where(~F.col("_apart")).drop("_apart"), sample.where("_apart").drop("_apart")
+
+
 def collected(sample: DataFrame, *columns: str) -> list[tuple]:
     """The rows of a bounded sample on the driver, in the order of their hashed ids."""
     rows = sample.select(F.xxhash64("doc_id").alias("_order"), "doc_id", *columns).collect()

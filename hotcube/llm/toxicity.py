@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hotcube.llm.sampling import collected, labelled_sample
+from hotcube.llm.sampling import collected, labelled_sample, split_sample
 
 #: Compression level: optimal parsing, so that equal content costs the same under both dictionaries.
 LEVEL = 16
@@ -82,8 +82,16 @@ def _dictionary(size: int, counts: dict[bytes, int], seed: int) -> bytes:
 
 def train(samples: list[tuple[str, int]], seed: int = 7) -> ToxicityModel | None:
     """Fit dictionaries and threshold on ``(text, label)`` rows; None if a class is missing."""
-    fit, held = [s for i, s in enumerate(samples) if i % 4], samples[::4]
-    toxic, ordinary = ([t for t, y in fit if y == c] for c in (1, 0))
+    model, held = learned([s for i, s in enumerate(samples) if i % 4], seed), samples[::4]
+    if model is None:
+        return None
+    held = held if len({y for _, y in held}) == 2 else samples
+    return calibrated(model, largest_savings(model, [t for t, _ in held]), np.array([y for _, y in held]))
+
+
+def learned(samples: list[tuple[str, int]], seed: int = 7) -> ToxicityModel | None:
+    """Dictionaries from ``(text, label)`` rows, without a threshold yet; None if a class is missing."""
+    toxic, ordinary = ([t for t, y in samples if y == c] for c in (1, 0))
     if not toxic or not ordinary:
         return None
     marks, common = _contexts(toxic), _contexts(ordinary)
@@ -95,9 +103,11 @@ def train(samples: list[tuple[str, int]], seed: int = 7) -> ToxicityModel | None
     front = _dictionary(MARK_BYTES, telling, seed)
     filler = _dictionary(MARK_BYTES, frequent, seed + 1)
     filler = (filler * (len(front) // max(1, len(filler)) + 1))[: len(front)] if filler else b"\0" * len(front)
-    model = ToxicityModel(front + body, filler + body, 0.0)
-    held = held if len({y for _, y in held}) == 2 else samples
-    savings, label = largest_savings(model, [t for t, _ in held]), np.array([y for _, y in held])
+    return ToxicityModel(front + body, filler + body, 0.0)
+
+
+def calibrated(model: ToxicityModel, savings: np.ndarray, label: np.ndarray) -> ToxicityModel:
+    """``model`` with the threshold that separates the largest savings of labelled documents best."""
     steps = np.arange(1, max(3, savings.max() + 1))
     right = [(savings[label == 1] >= t).mean() + (savings[label == 0] < t).mean() for t in steps]
     best = steps[np.isclose(right, max(right))]
@@ -135,23 +145,36 @@ def largest_savings(model: ToxicityModel, texts: list[str | None]) -> np.ndarray
     return out
 
 
+def _savings(model: ToxicityModel, text: Column) -> Column:
+    """``largest_savings`` of a column of texts."""
+
+    @F.arrow_udf("double")
+    def savings(texts: pa.Array) -> pa.Array:
+        return pa.array(largest_savings(model, texts.to_pylist()))
+
+    return savings(text)
+
+
 def toxicity_score(model: ToxicityModel | None, text: Column) -> Column:
     """Score from 0 to 1; ``CUT`` or more means toxic.  Null and empty texts, and all texts without a model, score near 0."""
     if model is None:
         return F.lit(0.0)
-
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        over = largest_savings(model, texts.to_pylist()) - model.threshold
-        return pa.array(1 / (1 + np.exp(-over - np.log(CUT / (1 - CUT)))))
-
-    return score(text)
+    return 1 / (1 + F.exp(model.threshold - _savings(model, text) - float(np.log(CUT / (1 - CUT)))))
 
 
 def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, rows_per_class: int = 3000, max_chars: int = 20_000) -> ToxicityModel | None:
-    """Train on at most ``rows_per_class`` labelled documents per class, none over ``max_chars`` characters."""
-    sample = labelled_sample(docs, labels, "toxic", rows_per_class, usable).where(F.length("text") <= max_chars)
-    return train(collected(sample, "text", "label"))
+    """Learn from at most ``rows_per_class`` labelled documents per class.
+
+    The dictionaries are trained on texts of up to ``max_chars`` characters.  A
+    long text has more chances of a large saving, so the threshold is calibrated
+    on texts of every length, and only their savings are collected.
+    """
+    training, held = split_sample(labelled_sample(docs, labels, "toxic", rows_per_class, usable), 4)
+    model = learned(collected(training.where(F.length("text") <= max_chars), "text", "label"))
+    if model is None:
+        return None
+    found = np.array(collected(held.withColumn("saving", _savings(model, F.col("text"))), "saving", "label"))
+    return calibrated(model, found[:, 0], found[:, 1])
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, usable: Column | None = None) -> DataFrame:

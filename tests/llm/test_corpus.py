@@ -45,6 +45,18 @@ def test_odd_texts_have_scores(spark):
     assert toxicity.train([]) is None and passage_quality.train([("a", 1)]) is None
 
 
+def test_long_documents_take_part_in_calibration(spark):
+    rng = random.Random(9)
+    words = ["wetter", "regen", "sonne", "garten", "haus", "baum", "wiese", "bach", "weg", "stein", "himmel", "wolke"]
+    rows = []
+    for i in range(600):  # made-up texts; the long harmless ones hold a word that resembles the toxic one
+        kind = i % 3
+        rows.append((i, " ".join([*rng.choices(words, k=5), *([], ["schuft"], ["schuf"])[kind], *rng.choices(words, k=5 if kind < 2 else 60)]), int(kind == 1)))
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = toxicity.toxicity_score(toxicity.fit(df, df.select("doc_id", "toxic"), max_chars=150), F.col("text"))
+    assert df.where((scored >= toxicity.CUT) != (F.col("toxic") == 1)).count() == 0
+
+
 def test_rule_statistics_equal_brute_force():
     rng = random.Random(4)
     for text in [*ODD_TEXTS, *(" ".join(rng.choices(["a", "b", "c#", "é|", "\n", "d\n"], k=rng.randrange(60))) for _ in range(200))]:
