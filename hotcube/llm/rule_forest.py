@@ -1,15 +1,16 @@
-"""Quality rules on text statistics, with an isolation forest for what fixed limits miss.
+"""Quality rules on text statistics, with isolation forests for what fixed limits miss.
 
 Fixed limits reject texts that are too short or mostly repetition.  Of the rest,
-an isolation forest finds the odd ones: random splits on the rule statistics
+isolation forests find the odd ones: random splits on the rule statistics
 isolate an unusual document after few steps.  How short a path is too short is
-calibrated on labelled documents.
+calibrated on labelled documents.  Characters and repetition have a forest each,
+as a document that is odd in one of them is hard to isolate among splits on both.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,9 @@ SYMBOLS = b"#*$%&|<>"
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: Share of the good labelled documents that the calibrated threshold may reject.
+#: Columns of the features that each forest splits on: characters and symbols, repeated lines and words.
+FEATURES = ((0, 1), (2, 3))
+#: Share of the good labelled documents that the calibrated thresholds may reject together.
 MAX_GOOD_REJECTED = 0.005
 
 
@@ -57,14 +60,16 @@ def text_statistics(text: str | None) -> tuple[int, ...]:
     )
 
 
-def judged_text(text: Column, forest: Forest | None = None) -> Column:
-    """Struct of a text's ``STATISTICS`` and ``ordinary``: false where the forest rejects them."""
+def judged_text(text: Column, forests: tuple[Forest, ...] = ()) -> Column:
+    """Struct of a text's ``STATISTICS`` and ``ordinary``: false where a forest rejects them."""
     fields = [T.StructField(c, T.LongType()) for c in STATISTICS]
 
     @F.arrow_udf(T.StructType([*fields, T.StructField("ordinary", T.BooleanType())]))
     def judged(texts: pa.Array) -> pa.Array:
         rows = np.array([text_statistics(t) for t in texts.to_pylist()], np.int64).reshape(-1, len(STATISTICS))
-        ordinary = np.ones(len(rows), bool) if forest is None else anomaly(forest, rows) <= forest.threshold
+        ordinary = np.ones(len(rows), bool)
+        for forest in forests:
+            ordinary &= anomaly(forest, rows) <= forest.threshold
         return pa.StructArray.from_arrays([*(pa.array(c) for c in rows.T), pa.array(ordinary)], [*STATISTICS, "ordinary"])
 
     return judged(text)
@@ -76,9 +81,8 @@ def base_failed(s: Column) -> Column:
 
 
 def _features(rows: np.ndarray) -> np.ndarray:
-    """Characters and symbols per word: what the fixed limits leave open, at any length of text."""
-    n = np.maximum(1, rows[:, 0])
-    return np.column_stack([rows[:, 1] / n, rows[:, 2] / n])
+    """Characters, symbols, repeated lines and repeated words per word: what the fixed limits leave open, at any length of text."""
+    return rows[:, 1:] / np.maximum(1, rows[:, :1])
 
 
 def _expected_path(n: float) -> float:
@@ -92,15 +96,16 @@ class Forest:
 
     trees: tuple
     expected: float
+    columns: tuple[int, ...]
     threshold: float = np.inf
 
 
-def grow(rows: np.ndarray, trees: int = 100, sample: int = 64, seed: int = 7) -> Forest:
-    """An isolation forest over statistics rows; each tree sees ``sample`` of them.
+def grow(rows: np.ndarray, columns: tuple[int, ...], trees: int = 100, sample: int = 64, seed: int = 7) -> Forest:
+    """An isolation forest over ``columns`` of the features of statistics rows; each tree sees ``sample`` of them.
 
     Small samples keep a cluster of similar odd documents as easy to isolate as a single one.
     """
-    rng, values = np.random.default_rng(seed), _features(rows)
+    rng, values = np.random.default_rng(seed), _features(rows)[:, columns]
     sample = min(sample, len(values))
     limit = int(np.ceil(np.log2(max(2, sample))))
     grown = []
@@ -123,12 +128,12 @@ def grow(rows: np.ndarray, trees: int = 100, sample: int = 64, seed: int = 7) ->
 
         split(values[rng.choice(len(values), sample, replace=False)], 0)
         grown.append(np.array(nodes))
-    return Forest(tuple(grown), _expected_path(sample))
+    return Forest(tuple(grown), _expected_path(sample), columns)
 
 
 def anomaly(forest: Forest, rows: np.ndarray) -> np.ndarray:
     """Anomaly scores from 0 to 1: 2 to the power of minus the mean path over the expected path."""
-    values, total = _features(rows), np.zeros(len(rows))
+    values, total = _features(rows)[:, forest.columns], np.zeros(len(rows))
     for nodes in forest.trees:
         at = np.zeros(len(rows), int)
         while True:
@@ -147,17 +152,17 @@ def calibrated(forest: Forest, rows: np.ndarray, good: np.ndarray) -> Forest:
     """Set the threshold where as many bad rows fall as possible while nearly all good ones stay."""
     if not good.any() or good.all():
         return forest
-    found = anomaly(forest, rows)
+    found, most = anomaly(forest, rows), MAX_GOOD_REJECTED / len(FEATURES)
     steps = np.unique(found)
     edges = np.append((steps[1:] + steps[:-1]) / 2, np.inf)
-    gain = np.array([(found[~good] > t).mean() - (found[good] > t).mean() if (found[good] > t).mean() <= MAX_GOOD_REJECTED else -1 for t in edges])
-    return Forest(forest.trees, forest.expected, float(edges[np.flatnonzero(gain == gain.max())[-1]]))
+    gain = np.array([(found[~good] > t).mean() - (found[good] > t).mean() if (found[good] > t).mean() <= most else -1 for t in edges])
+    return replace(forest, threshold=float(edges[np.flatnonzero(gain == gain.max())[-1]]))
 
 
-def fit(docs: DataFrame, labels: DataFrame, rows: int = 8192, rows_per_class: int = 3000) -> Forest | None:
-    """A forest over about ``rows`` documents, calibrated on labelled ones (``doc_id, quality``).
+def fit(docs: DataFrame, labels: DataFrame, rows: int = 8192, rows_per_class: int = 3000) -> tuple[Forest, ...]:
+    """Forests over about ``rows`` documents, calibrated on labelled ones (``doc_id, quality``).
 
-    Both samples hold only documents that pass the fixed limits.  None if there is none.
+    Both samples hold only documents that pass the fixed limits.  Empty if there is none.
     """
     total = docs.count()
     share = F.lit(min(1.0, rows / max(1, total)))
@@ -169,12 +174,13 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = 8192, rows_per_class: in
 
     plain = [tuple(r[0])[:-1] for r in collected(passing(drawn), "s")]
     if not plain:
-        return None
+        return ()
     known = collected(passing(labelled_sample(docs, labels, "quality", rows_per_class)), "s", "label")
-    forest = grow(np.array(plain))
+    forests = tuple(grow(np.array(plain), columns) for columns in FEATURES)
     if not known:
-        return forest
-    return calibrated(forest, np.array([tuple(s)[:-1] for s, _ in known]), np.array([y == 1 for _, y in known]))
+        return forests
+    rows_known, good = np.array([tuple(s)[:-1] for s, _ in known]), np.array([y == 1 for _, y in known])
+    return tuple(calibrated(forest, rows_known, good) for forest in forests)
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -68,6 +68,17 @@ def test_rule_statistics_equal_brute_force():
         assert rule_forest.text_statistics(text) == want
 
 
+def test_repeated_lines_are_judged_below_the_fixed_limit(spark):
+    rng = random.Random(10)
+    rows = []
+    for i in range(400):  # made-up texts: every tenth has the same short line between others
+        lines = [" ".join(str(rng.randrange(10_000, 99_999)) for _ in range(8)) for _ in range(12)]
+        rows.append((i, ("\n12345\n" if i % 10 == 0 else "\n").join(lines), int(i % 10 > 0)))
+    df = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    judged = rule_forest.judge_documents(df, df.select("doc_id", "quality"))
+    assert judged.where("base_failed").count() == 0 and judged.where("kept <> (quality = 1)").count() == 0
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(5)
     rows = [(i, rng.choice(["a", "a", "a", "b", "c", "d", None, ""]), "w " * rng.randrange(1, 90), i) for i in range(600)]
