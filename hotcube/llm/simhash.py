@@ -209,18 +209,35 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     are passed over unless a group has no other.
     """
     prints = materialize(docs.select("doc_id", fingerprint(F.col("text"), words).alias("fingerprint")))
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(fingerprint_links(distinct.select("fingerprint"), max_bits)).withColumnRenamed("node", "fingerprint")
-    grouped = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    grouped = _with_roots(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), max_bits)
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     members = grouped.join(smallest, "root").select("fingerprint", "component_id")
     return prints.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def _with_roots(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """``distinct`` (one row per ``fingerprint``) with ``root``: the same fingerprint for all of a group."""
+    distinct = materialize(distinct)
+    roots = connected_components(fingerprint_links(distinct.select("fingerprint"), max_bits)).withColumnRenamed("node", "fingerprint")
+    return distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group: the one with the smallest id.
+    """``docs`` with one row of each group: the one with the smallest id, null last, and of equal ids the smallest hash of the text.
 
-    Rows without an id stay.  Rows that share an id stay or go together.
+    Rows are told apart by id and text, so neither null nor repeated ids keep a
+    copy or take a text without copies along.
     """
-    found = near_duplicates(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti")
+    same = F.expr("d.doc_id <=> r.id and xxhash64(d.text) = r.text_hash")
+    row = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash")
+    prints = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"), fingerprint(F.col("text")).alias("fingerprint"))
+    prints = materialize(prints.groupBy("id", "text_hash", "fingerprint").agg(F.count("*").alias("copies")))
+    grouped = materialize(_with_roots(prints.groupBy("fingerprint").agg(F.min(row).alias("first")), MAX_BITS))
+    chosen = grouped.groupBy("root").agg(F.min("first").alias("chosen"))
+    members = prints.join(grouped.join(chosen, "root").select("fingerprint", "chosen"), "fingerprint")
+    kept = docs.alias("d").join(members.where(row != F.col("chosen")).select("id", "text_hash").alias("r"), same, "left_anti")
+    repeated = materialize(members.where((row == F.col("chosen")) & (F.col("copies") > 1)).select("id", "text_hash"))
+    if repeated.isEmpty():
+        return kept
+    single = kept.alias("d").join(repeated.alias("r"), same, "left_anti")
+    return single.unionByName(kept.alias("d").join(repeated.alias("r"), same, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -82,4 +82,10 @@ def test_links_connect_dense_clouds_and_chains(spark):
 def test_one_document_of_each_group_stays(spark):
     rows = [(5, "a b c d", "p"), (3, "A b c d", "q"), (9, "something else entirely here", "r"), (None, "a b c d", "s")]
     kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, fingerprint string"))
-    assert {(r.doc_id, r.fingerprint) for r in kept.collect()} == {(3, "q"), (9, "r"), (None, "s")}
+    assert {(r.doc_id, r.fingerprint) for r in kept.collect()} == {(3, "q"), (9, "r")}
+
+
+def test_repeated_and_null_ids_leave_one_row_of_each_group(spark):
+    rows = [(1, "a b c d"), (1, "a b c d"), (2, "a b c d"), (2, "nothing like the others here"), (None, "a b c d"), (None, "only without an id"), (None, "only without an id"), (7, None), (7, None)]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [rows[0], rows[3], rows[5], rows[7]]))
