@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotcube.llm import exact_search, html_text, mixing, packing, passage_quality, rule_forest, simhash, toxicity, url_filter, warc
+from hotcube.llm import exact_search, html_text, infilling, minhash, mixing, packing, passage_quality, rule_forest, simhash, toxicity, url_filter, warc, whitening
 from hotcube.llm.sampling import in_fold, outside_fold
 from hotcube.session import run_folder
 
@@ -98,3 +98,32 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Host, path, rule and verdict of every page's URL."""
     urls = _table(spark, sf_dir, "pages").select("page_id", "url")
     return url_filter.judge_urls(urls, URL_RULES, url_filter.seed_labels(urls)).select("page_id", "host", "path", "rule", "verdict")
+
+
+def infilled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example: its cuts, and digests of the new text and of the original rebuilt from it."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", infilling.infilled(F.col("text"), infilling.random_draws(F.col("doc_id"))).alias("example"))
+    output, form = F.col("example.output"), F.col("example.form")
+    return docs.select(
+        "doc_id", "example.n", "example.form", "example.prefix_chars", "example.middle_chars",
+        F.sha2(output, 256).alias("output_sha256"), F.sha2(infilling.restored(output, form), 256).alias("restored_sha256"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first four whitened components of every row of ``embeddings``."""
+    vectors = _table(spark, sf_dir, "embeddings").select("vec_id", exact_search.integer_weights(F.col("embedding")).alias("x")).where("x is not null")
+    model = whitening.fit(vectors)
+    if model is None:
+        return vectors.selectExpr("vec_id", "0 component", "0L n", "0L deviation", "0D whitened", "0D explained", "0D identity_error").where("false")
+    rows = vectors.select("vec_id", whitening.deviation(model, F.col("x")).alias("deviation"), F.posexplode(whitening.whitened(model, F.col("x"))).alias("i", "whitened"))
+    explained = F.array(*(F.lit(float(e / model.total_variance)) for e in model.eigenvalues))
+    return rows.select(
+        "vec_id", (F.col("i") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened", explained[F.col("i")].alias("explained"), F.lit(model.identity_error).alias("identity_error")
+    )
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near-duplicate group of every document by its word pairs, and whether the document stands for it."""
+    found = minhash.near_duplicates(_table(spark, sf_dir, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
