@@ -4,8 +4,7 @@ Each source should fill its share of the mix, but repeats at most ``max_epochs``
 times.  Sources whose share is more than that are clamped, and the excess goes to
 the others in proportion to their weights until none is above its limit.  A
 source then gives every document as many whole times as its target holds it, and
-for the rest one more repetition of documents in a seeded random order, the last
-of them in part, so that it meets its target to the word.
+for the rest one more repetition of documents in a seeded random order.
 """
 
 from __future__ import annotations
@@ -87,16 +86,18 @@ def _unsigned(order: Column | str) -> Column:
 
 
 def mix(docs: DataFrame, weigh=rotating_weights, max_epochs: float = MAX_EPOCHS, seed: int = 7) -> DataFrame:
-    """``docs`` (``doc_id, source, text``) with ``size, source_size, target, epochs`` and ``extra``.
-
-    ``epochs``: whole repetitions of the document in the mix.  ``extra``: words of
-    one more, which is the whole document, none of it, or for the last document of
-    a source its first words.  Sizes are words.  Null sources are one source, and
-    documents without words add nothing.  ``weigh`` gives a table of sources
-    (``source, source_size``) its ``weight``.  Rows that repeat an id are treated
-    alike.  The same input and seed give the same mix.
+    """How often the mix takes every row of ``docs`` (``doc_id, source, text`` and any others).
+
+    Returns ``row`` (a struct of the row's own columns, whatever their names),
+    ``size, source_size, target, epochs`` and ``extra``.  ``epochs``: whole
+    repetitions of the document in the mix.  ``extra``: words of one more, which is
+    the whole document, none of it, or a part for the last document of a source.
+    Sizes are words.  Null sources are one source, and documents without words add
+    nothing.  ``weigh`` gives a table of sources (``source, source_size``) its
+    ``weight``.  Rows that repeat an id are treated alike.  The same input and seed
+    give the same mix.
     """
-    sized = docs.withColumn("size", word_count(F.col("text")))
+    sized = docs.select(F.struct("*").alias("row"), "doc_id", "source", word_count(F.col("text")).alias("size"))
     narrow = materialize(sized.select("doc_id", "source", "size"))
     sources = materialize(weigh(narrow.groupBy("source").agg(F.sum("size").alias("source_size"))))
     plans = materialize(source_plans(narrow, water_filled(sources, max_epochs), seed))
@@ -106,23 +107,15 @@ def mix(docs: DataFrame, weigh=rotating_weights, max_epochs: float = MAX_EPOCHS,
     last = _unsigned("last_order")
     extra = F.when(order < last, F.col("size")).when(order == last, F.round(F.col("size") * F.col("last_part"))).otherwise(0)
     joined = sized.join(F.broadcast(plans) if few else plans, F.col("source").eqNullSafe(F.col("_source")))
-    return joined.withColumn("extra", extra.cast("long")).drop("_source", "last_order", "last_part")
+    return joined.select("row", "size", "source_size", "target", "epochs", extra.cast("long").alias("extra"))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: ``docs`` with every row as often as it is taken.
 
-    The last, partial repetition of a source's document holds its first words,
-    joined by single spaces, and its own ``n_chars`` if there is such a column.
+    No text is cut: the last document of a source is given once more if at least half
+    of it is wanted.
     """
-    columns, mixed = docs.columns, mix(docs, **options)
-    whole = F.col("epochs") + (F.col("extra") == F.col("size")).cast("long")
-    times = whole + ((F.col("extra") > 0) & (F.col("extra") < F.col("size"))).cast("long")
-    taken = mixed.where((F.col("size") > 0) & (times > 0))
-    repeated = taken.withColumn("_time", F.explode(F.sequence(F.lit(1), F.greatest(times, F.lit(1)))))
-    words = F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), 1, F.greatest(F.col("extra"), F.lit(1)).cast("int"))
-    cut = F.col("_time") > whole
-    out = repeated.withColumn("text", F.when(cut, F.array_join(words, " ")).otherwise(F.col("text")))
-    if "n_chars" in columns:
-        out = out.withColumn("n_chars", F.when(cut, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return out.select(*columns)
+    times = F.col("epochs") + (2 * F.col("extra") >= F.col("size")).cast("long")
+    taken = mix(docs, **options).where("size > 0").select("row", times.cast("int").alias("times")).where("times > 0")
+    return taken.select("row", F.explode(F.array_repeat(F.lit(True), F.col("times")))).select("row.*")

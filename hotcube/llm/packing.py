@@ -12,15 +12,14 @@ over to the next; nothing is shuffled and no task holds more than a batch.
 
 from __future__ import annotations
 
+import json
 import os
-import re
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,18 +29,31 @@ MAX_TOKENS, MAX_SEGMENTS, MAX_LOSS_TOKENS = 1024, 256, 1024
 END = 0
 #: Sequences that one task may number.
 PER_TASK = 1 << 32
-#: Words whose ids a worker remembers, without marks after them.
-REMEMBERED = 700_000
-#: A word and one mark after it; the tokenizer never joins the two.
-MARKED = re.compile(r"(.*[^\W\d_])([.,;:!?])", re.DOTALL)
+#: Bytes of text whose distinct words are encoded together, and of the texts that are packed together.
+PIECE_BYTES, PART_BYTES = 8 << 20, 8 << 20
+#: How a byte-level tokenizer splits a text before it merges bytes.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: A word without white space, but for one space before it.
+PLAIN = r"\A ?[^\s\x0b\x1c-\x1f\x{85}\p{Z}]+\z"
+#: White space of one byte, and the UTF-8 codes of all other white space.
+SPACE = np.isin(np.arange(256), [*range(9, 14), 32])
+WIDE_SPACES = [int.from_bytes(chr(c).encode()) for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
+
+
+def _byte_characters() -> dict[str, int]:
+    """The character that stands for each byte in a byte-level vocabulary: itself if it prints, else the next free one from 256 on."""
+    printed = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = sorted(set(range(256)).difference(printed))
+    return {chr(b): b for b in printed} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
 class WordTokenizer:
-    """Token ids of whole texts, from a byte-level BPE file, with the ids of words remembered.
+    """Token ids of whole texts, from a byte-level BPE file, by way of their distinct words.
 
-    The tokenizer splits a text before every space that a word follows, whatever
-    stands around it, so the ids of a text are those of its words in a row.  Texts
-    with runs of spaces, where that does not hold, are encoded as they are.
+    The tokenizer never joins white space to what stands before it, so a text is cut
+    there, and its ids are those of its parts in a row.  Every distinct part is
+    encoded once a piece.  If the file ranks its merges by their ids, as is usual, a
+    faster encoder that works on ranks takes the plain words.
     """
 
     def __init__(self, path: str):
@@ -49,32 +61,82 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
-        known, missing, found, here = self.known, set(), [], {}
-        for text in texts:
-            words = text.split(" ")
-            if "" in words[1:]:
-                found.append(([], self._encode([text])))
-                continue
-            words[1:] = [" " + w for w in words[1:]]
-            ids = list(map(known.get, words))
-            missing.update(w for w, i in zip(words, ids) if i is None)
-            found.append((words, ids))
-        if missing:
-            parts = {w: m.groups() if (m := MARKED.fullmatch(w)) else (w,) for w in missing}
-            new = list({p for ps in parts.values() for p in ps}.difference(known))
-            known.update(zip(new, self._encode(new)))
-            here = {w: b"".join(map(known.__getitem__, ps)) for w, ps in parts.items()}
-        out = [b"".join([here[w] if i is None else i for w, i in zip(words, ids)] if words else ids) for words, ids in found]
-        if len(known) > REMEMBERED:  # the first half stays: frequent words are met early
-            self.known = dict(islice(known.items(), REMEMBERED // 2))
-        return out
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        [self.line_break] = self._whole(["\n"])[0]
+        self.ranked = self._ranked()
+
+    def _ranked(self):
+        model = json.loads(self.tokenizer.to_str())["model"]
+        vocabulary, merges = model["vocab"], [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
+        ids = [vocabulary[a + b] for a, b in merges]
+        if ids != sorted(ids):
+            return None
+        from tiktoken import Encoding
+
+        byte = _byte_characters()
+        ranks = {bytes(byte[c] for c in word): i for word, i in vocabulary.items() if word not in self.added}
+        return Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def _whole(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encoded(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of distinct words in one array, where each word's begin, and how many they are."""
+        plain = pc.match_substring_regex(words, PLAIN)
+        for token in self.added:
+            plain = pc.and_(plain, pc.invert(pc.match_substring(words, token)))
+        plain = plain.to_numpy(zero_copy_only=False) & (self.ranked is not None)
+        rows, others = np.flatnonzero(plain), np.flatnonzero(~plain)
+        found, starts, sizes, at = [], np.zeros(len(words), np.int64), np.zeros(len(words), np.int64), 0
+        for i in range(0, len(rows), 2000):  # words in lines: a line break is an id of its own
+            part = rows[i : i + 2000]
+            ids = np.array(self.ranked.encode_ordinary("\n".join(words.take(pa.array(part)).to_pylist())), "<u4")
+            ends = np.append(np.flatnonzero(ids == self.line_break), len(ids))
+            first = np.append(0, ends[:-1] + 1)
+            starts[part], sizes[part] = at + first, ends - first
+            found.append(ids)
+            at += len(ids)
+        rest = self._whole(words.take(pa.array(others)).to_pylist())
+        sizes[others] = [len(ids) for ids in rest]
+        starts[others] = at + np.cumsum(sizes[others]) - sizes[others]
+        return np.concatenate([*found, *rest, np.zeros(0, "<u4")]), starts, sizes
+
+    def ids(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit numbers; null is an empty text."""
+        parts = [(t or "").encode() for t in texts.to_pylist()]
+        ends = np.cumsum([len(p) for p in parts], dtype=np.int64)
+        data = np.frombuffer(b"".join(parts), np.uint8)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[np.concatenate([[0], ends, word_cuts(data)])] = True
+        cuts = np.flatnonzero(is_cut)
+        found, before, at = [], [np.zeros(1, np.int64)], 0
+        while at < len(cuts) - 1:
+            end = max(at + 1, int(np.searchsorted(cuts, cuts[at] + PIECE_BYTES, "right")) - 1)
+            offsets = (cuts[at : end + 1] - cuts[at]).astype(np.int32)
+            piece = pa.StringArray.from_buffers(end - at, pa.py_buffer(offsets), pa.py_buffer(data[cuts[at] : cuts[end]])).dictionary_encode()
+            ids, starts, sizes = self._encoded(piece.dictionary)
+            word = piece.indices.to_numpy()
+            size = sizes[word]
+            last = np.cumsum(size)
+            found.append(ids[np.repeat(starts[word] - last + size, size) + np.arange(last[-1])].tobytes())
+            before.append(last + before[-1][-1])
+            at = end
+        places = 4 * np.concatenate(before)[np.searchsorted(cuts, np.append(0, ends))]
+        every = b"".join(found)
+        return [every[a:b] for a, b in zip(places[:-1], places[1:])]
+
+
+def word_cuts(data: np.ndarray) -> np.ndarray:
+    """Offsets in UTF-8 ``data`` where no token goes across: before white space that follows something else, and after a single line break or tab."""
+    at = np.flatnonzero(SPACE[data])
+    padded = np.concatenate([np.zeros(3, np.uint8), data, np.zeros(1, np.uint8)])
+    last, following = padded[at + 2], padded[at + 4]
+    two = padded[at + 1].astype(np.int32) << 8 | last
+    three = padded[at].astype(np.int32) << 16 | two
+    free = ~(SPACE[last] | np.isin(two, WIDE_SPACES) | np.isin(three, WIDE_SPACES))
+    # What follows must be no white space either; characters that begin like a wide space are left together.
+    single = free & (data[at] != 32) & ~SPACE[following] & ~np.isin(following, (0xC2, 0xE1, 0xE2, 0xE3))
+    return np.concatenate([at[free], at[single] + 1])
 
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}
@@ -128,6 +190,15 @@ class Sequences:
                 waiting = np.concatenate([waiting[:best], waiting[best + 1 :]]) if best else waiting[1:]
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``batch`` in runs of rows whose texts have about ``PART_BYTES`` bytes."""
+    size = sum(pc.fill_null(pc.binary_length(c), 0).to_numpy(zero_copy_only=False).astype(np.int64) for c in batch.columns[1:])
+    part = np.cumsum(size) // PART_BYTES
+    starts = [*np.flatnonzero(np.append(True, part[1:] != part[:-1])), len(batch)] if len(batch) else []
+    for a, b in zip(starts[:-1], starts[1:]):
+        yield batch.slice(a, b - a)
+
+
 def pack_documents(
     docs: DataFrame, tokenizer_path: str, max_tokens: int = MAX_TOKENS, max_segments: int = MAX_SEGMENTS, max_loss_tokens: int = MAX_LOSS_TOKENS
 ) -> DataFrame:
@@ -147,10 +218,9 @@ def pack_documents(
         words, open_ = tokenizer(tokenizer_path), Sequences(limits, number=TaskContext.get().partitionId() * PER_TASK)
         end = np.array([END], "<u4").tobytes()
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                answers = [i + end for i in words.ids([t or "" for t in part.column(1).to_pylist()])]
-                prompts = words.ids([t or "" for t in part.column(2).to_pylist()]) if len(columns) > 2 else [b""] * len(answers)
+            for part in _parts(batch):
+                answers = [i + end for i in words.ids(part.column(1))]
+                prompts = words.ids(part.column(2)) if len(columns) > 2 else [b""] * len(answers)
                 ids = [p + a for p, a in zip(prompts, answers)]
                 lengths = np.array([len(i) // 4 for i in ids])
                 rows = list(open_.pack(lengths, np.array([len(a) // 4 for a in answers])))

@@ -85,13 +85,13 @@ def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words that a mix of all sources, weighted 5, 2 and 1 in turn, takes from every document."""
     mixed = mixing.mix(_table(spark, sf_dir, "documents").select("doc_id", "source", "text"))
     taken = F.col("epochs") * F.col("size") + F.col("extra")
-    return mixed.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return mixed.select("row.doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
 
 
 def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rule statistics of every document, and whether it is kept."""
     judged = rule_forest.judge_documents(_table(spark, sf_dir, "documents").select("doc_id", "text"), _table(spark, sf_dir, "labels"))
-    return judged.select("doc_id", *(F.col("rules")[c].alias(c) for c in rule_forest.STATISTICS), "base_failed", "kept")
+    return judged.select("row.doc_id", *(F.col("rules")[c].alias(c) for c in rule_forest.STATISTICS), "base_failed", "kept")
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

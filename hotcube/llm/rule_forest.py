@@ -184,7 +184,11 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = 8192, rows_per_class: in
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with the struct ``rules`` of statistics and the booleans ``base_failed`` and ``kept``."""
-    rules = F.col("rules")
-    judged = docs.withColumn("rules", judged_text(F.col("text"), fit(docs, labels)))
-    return judged.withColumn("base_failed", base_failed(rules)).withColumn("kept", ~F.col("base_failed") & rules["ordinary"])
+    """The verdict on every row of ``docs`` (``doc_id, text`` and any others), repeated rows one by one.
+
+    Returns ``row`` (a struct of the row's own columns, whatever their names), the
+    struct ``rules`` of statistics and the booleans ``base_failed`` and ``kept``.
+    """
+    judged = docs.select(F.struct("*").alias("row"), judged_text(F.col("text"), fit(docs, labels)).alias("rules"))
+    judged = judged.withColumn("base_failed", base_failed(F.col("rules")))
+    return judged.withColumn("kept", ~F.col("base_failed") & F.col("rules.ordinary"))

@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -76,7 +77,7 @@ def test_repeated_lines_are_judged_below_the_fixed_limit(spark):
         rows.append((i, ("\n12345\n" if i % 10 == 0 else "\n").join(lines), int(i % 10 > 0)))
     df = spark.createDataFrame(rows, "doc_id long, text string, quality int")
     judged = rule_forest.judge_documents(df, df.select("doc_id", "quality"))
-    assert judged.where("base_failed").count() == 0 and judged.where("kept <> (quality = 1)").count() == 0
+    assert judged.where("base_failed").count() == 0 and judged.where("kept <> (row.quality = 1)").count() == 0
 
 
 def test_mix_meets_its_targets(spark):
@@ -84,18 +85,31 @@ def test_mix_meets_its_targets(spark):
     rows = [(i, rng.choice(["a", "a", "a", "b", "c", "d", None, ""]), "w " * rng.randrange(1, 90), i) for i in range(600)]
     rows += [(1000, "none", None, 0), (1001, "a", "", 0), (1, "a", "w w", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string, size int")
-    mixed = mixing.mix(docs).withColumn("taken", F.expr("epochs * size + extra")).toPandas()
+    mixed = mixing.mix(docs).select("row.source", "size", "target", F.expr("epochs * size + extra").alias("taken")).toPandas()
     assert len(mixed) == len(rows) and (mixed.taken <= 3 * mixed["size"]).all()
     per = mixed.fillna({"source": "~null"}).groupby("source").agg(target=("target", "first"), size=("size", "sum"), taken=("taken", "sum"))
     assert abs(per.target.sum() - per["size"].sum()) < 1e-6 * per["size"].sum()
     assert (per.taken - per.target).abs().max() <= 2 and (per.target <= 3 * per["size"] + 1e-9).all()
     level = (per.target / [5, 2, 1, 5, 2, 1, 5][: len(per)])[per.target < 3 * per["size"] - 1e-9]
     assert np.allclose(level, level.iloc[0])
-    words = mixing.mixed_documents(docs.select("doc_id", "source", "text")).select(F.sum(mixing.word_count(F.col("text")))).first()[0]
-    assert words == mixed.taken.sum()
+    given = mixing.mixed_documents(docs)
+    assert given.columns == docs.columns and given.subtract(docs).isEmpty()  # whole texts, and the documents' own columns
+    words = given.fillna({"source": "~null"}).groupBy("source").agg(F.sum(mixing.word_count(F.col("text"))).alias("words")).toPandas().set_index("source").words
+    assert ((per.taken - words.reindex(per.index).fillna(0)).abs() <= 45).all()
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_words_give_the_ids_of_whole_texts(monkeypatch):
+    monkeypatch.setattr(packing, "PIECE_BYTES", 3000)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)
+    plain, rng = Tokenizer.from_file(path), random.Random(7)
+    marks = [" ", "  ", "\n", "\r\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "a", "b.", "é", "à", "'s", "12", "…", "中文", "!", "<|endoftext|>", "\0"]
+    texts = [None, "", "a \u00a0 \u00a0 b", "x" * 20_000, *("".join(rng.choices(marks, k=rng.randrange(40))) for _ in range(4000))]
+    found = packing.WordTokenizer(path).ids(pa.array(texts))
+    for text, ids in zip(texts, found, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids, repr(text)
+
+
 @pytest.mark.parametrize("prompted", [False, True])
 def test_packed_sequences_hold_every_id_once(spark, prompted):
     path = os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)
@@ -119,9 +133,39 @@ def test_packed_sequences_hold_every_id_once(spark, prompted):
 
 def test_stages_keep_columns_and_clean_documents(spark, data_root):
     folder = f"{data_root}/sf0.001"
-    docs = before = spark.read.parquet(f"{folder}/documents.parquet").withColumn("rules", F.lit("clash")).withColumn("size", F.lit("clash"))
+    clashes = ["rules", "kept", "base_failed", "row", "size", "extra", "target", "epochs", "source_size", "fingerprint", "label"]
+    docs = before = spark.read.parquet(f"{folder}/documents.parquet").withColumns({c: F.lit(f"own {c}") for c in clashes})
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, folder).checkpoint()
         assert docs.columns == before.columns and docs.count() > 0, name
+        assert docs.subtract(before).isEmpty(), name
     assert stage is corpus_pipeline.mix_sources
     assert corpus_pipeline.pack_sequences(spark, docs, folder).select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_stages_take_empty_tables(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs, folder).count() == 0, name
+
+
+def test_stopped_run_goes_on_after_its_last_stage(spark, monkeypatch, scratch_dir, data_root):
+    calls = []
+
+    def stage(name, fails=False):
+        def applied(spark, docs, sf_dir):
+            calls.append(name)
+            if fails:
+                raise RuntimeError("stopped")
+            return docs.select("doc_id").where("doc_id % 2 = 0")
+
+        return name, applied
+
+    folder = f"{data_root}/sf0.001"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second", fails=True)])
+    with pytest.raises(RuntimeError):
+        corpus_pipeline.run(spark, folder, scratch_dir)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second")])
+    assert corpus_pipeline.run(spark, folder, scratch_dir).count() > 0
+    assert calls == ["first", "second", "second"]
