@@ -2,12 +2,14 @@
 
 Toxic documents and those that fail the quality rules are removed, one document of
 every group of near-duplicates stays, sources are mixed to their weights, and the
-mix is packed into sequences.  Every stage reads what the stage before it wrote,
-so a stopped run loses at most one stage's work.
+mix is packed into sequences.  Every stage reads what the stage before it wrote.  A
+run that was stopped goes on in the folder it was given, after its last whole stage.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the fixed limits and the isolation forest."""
     judged = rule_forest.judge_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return judged.where("kept").select(*docs.columns)
+    return judged.where("kept").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,12 +53,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder; each result is written and read back."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of a data folder; each result is written and read back.
+
+    Stages that an earlier call has finished in ``folder`` are not repeated.  Without
+    a folder the run gets a new one in the checkpoint folder.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    folder = run_folder(spark, "corpus")
+    folder = folder or run_folder(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/stage-{number}"
-        stage(spark, docs, sf_dir).write.parquet(path)
+        path = finished_stage(spark, folder, number)
+        if path is None:
+            path = f"{folder}/stage-{number}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def finished_stage(spark: SparkSession, folder: str, number: int) -> str | None:
+    """The whole result of a stage in ``folder``, if there is one; what a stopped attempt left does not count."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/stage-{number}-*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return min((f.getPath().getParent().toString() for f in found or ()), default=None)
