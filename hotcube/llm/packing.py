@@ -30,7 +30,7 @@ END = 0
 #: Sequences that one task may number.
 PER_TASK = 1 << 32
 #: Bytes of text whose distinct words are encoded together, and of the texts that are packed together.
-PIECE_BYTES, PART_BYTES = 8 << 20, 8 << 20
+PIECE_BYTES, PART_BYTES = 4 << 20, 4 << 20
 #: How a byte-level tokenizer splits a text before it merges bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A word without white space, but for one space before it.
