@@ -526,6 +526,13 @@ def hotspot_clusters(spark: SparkSession, data_dir: str, z0: float = 2.58) -> Da
     return connected_clusters(hot)
 
 
+def pickup_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup hubs of any shape: density clusters of the positions inside the study envelope, all days together."""
+    from hotcube.operators.density import density_clusters
+
+    return density_clusters(points.envelope_filter(pickup_points(spark, data_dir)))
+
+
 def emerging_hotspot_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mann-Kendall trend of each occupied planar cell's daily Gi* over the month."""
     from hotcube.operators.trends import mann_kendall

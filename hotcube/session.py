@@ -43,3 +43,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a table in the checkpoint folder and continue from the table.
+
+    For results that feed the next round of a loop: a checkpoint keeps what Spark has
+    inferred about its columns, and over many rounds that slows planning down more
+    than the data do.
+    """
+    path = run_folder(df.sparkSession, "round")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
