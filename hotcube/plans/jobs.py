@@ -346,6 +346,27 @@ def autocorrelation_by_distance(spark: SparkSession, data_dir: str) -> DataFrame
     return validation.autocorrelation_by_distance(spark, pickup_counts(spark, data_dir))
 
 
+def hotspot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 boxes in space and time, of any size, with most pickups beyond what their place and their days explain."""
+    from hotcube.operators.scan import unusual_boxes
+
+    return unusual_boxes(pickup_counts(spark, data_dir))
+
+
+def local_moran(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every grid cell marked as part of a busy area, part of a quiet one, or an exception to its surroundings."""
+    from hotcube.operators import scan
+
+    return scan.local_moran(spark, pickup_counts(spark, data_dir))
+
+
+def adaptive_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups on a grid that is cut finer wherever a rectangle holds more than 100."""
+    from hotcube.operators.quadtree import adaptive_counts
+
+    return adaptive_counts(points.envelope_filter(pickup_points(spark, data_dir)))
+
+
 # ---- ingestion and data quality ------------------------------------------------------------
 
 

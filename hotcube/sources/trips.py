@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 PICKUP_TIME = "tpep_pickup_datetime"
 PICKUP_LON = "pickup_longitude"
@@ -64,16 +66,28 @@ def read_trip_csv(spark: SparkSession, folder: str, columns: Sequence[str] = PIC
     surrounding spaces included.  Raises ``ValueError`` naming the first file that
     lacks a needed column.  Files without a single line are passed over.
     """
-    reader = spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE").option("multiLine", False)
-    alike: dict[tuple[str, ...], list[str]] = {}
-    for row in spark.read.format("binaryFile").load(folder).select("path").orderBy("path").collect():  # names only
-        header = tuple(reader.csv(row["path"]).columns)
-        if header:
-            require_columns(header, columns, f"CSV file {row['path']}")
-            alike.setdefault(header, []).append(row["path"])
-    if not alike:
+    options = {"header": True, "inferSchema": False, "mode": "PERMISSIVE", "multiLine": False}
+    layouts: dict[str, list[str]] = {}
+    for path, line in sorted(file_headers(spark, folder).collect()):  # a name and a header for each file
+        layouts.setdefault(line, []).append(path)
+    if not layouts:
         raise ValueError(f"CSV folder {folder} holds no file with a header")
-    return reduce(DataFrame.unionByName, (reader.csv(paths).select(*columns) for paths in alike.values()))
+    parts = []
+    for line, alike in layouts.items():
+        header = spark.read.options(**options).csv(spark.sparkContext.parallelize([line], 1)).columns
+        require_columns(header, columns, f"CSV file {alike[0]}")
+        rows = spark.read.options(**options).schema(StructType([StructField(c, StringType()) for c in header])).csv(folder)
+        parts.append((rows if len(layouts) == 1 else rows.where(F.col("_metadata.file_path").isin(alike))).select(*columns))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def file_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """``path, header`` of every text file in a folder that has a line with content: the first such line, found in one job for all files."""
+    lines = spark.read.text(folder).select(
+        F.col("_metadata.file_path").alias("path"), "value", F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("at")
+    )
+    first = F.min_by("value", F.struct("start", "at")).alias("header")
+    return lines.where(F.trim("value") != "").groupBy("path").agg(first)
 
 
 def project_trips(trips: DataFrame, columns: Sequence[str] = PICKUP_COLUMNS) -> DataFrame:
