@@ -360,6 +360,13 @@ def local_moran(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan.local_moran(spark, pickup_counts(spark, data_dir))
 
 
+def cell_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a grid cell's usual number of pickups shifts, with its level before and after."""
+    from hotcube.operators.change_points import change_points
+
+    return change_points(pickup_counts(spark, data_dir))
+
+
 def adaptive_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups on a grid that is cut finer wherever a rectangle holds more than 100."""
     from hotcube.operators.quadtree import adaptive_counts
