@@ -367,6 +367,13 @@ def cell_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_points(pickup_counts(spark, data_dir))
 
 
+def pickup_pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of pickups at each distance below a grid cell's width, compared with an even spread."""
+    from hotcube.operators.pair_distances import pair_distances
+
+    return pair_distances(points.envelope_filter(pickup_points(spark, data_dir)))
+
+
 def adaptive_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups on a grid that is cut finer wherever a rectangle holds more than 100."""
     from hotcube.operators.quadtree import adaptive_counts
