@@ -6,8 +6,8 @@ blocks with many function words are kept.  Short blocks and blocks with few
 function words stay undecided.  The second pass gives these the label of the
 nearest decided block in their own part of the page.  Where there is none, an
 ``<article>`` or ``<main>`` that holds most of the page's prose speaks against
-the blocks outside it.  Labels of form fields are dropped, but a form may hold the
-whole page, so its other blocks are judged like any.
+the blocks outside it.  Forms are dropped, but a form may hold the whole page: then
+only the labels of its fields are.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ STOP_WORDS = frozenset(
     "als am auch auf aus bei das dass dem den der des die ein eine einem einen einer er es für hat ich im ist mit nach nicht oder sich sie sind und von war wie wir zu zum zur "
     "al como con del el ella entre era es esta este fue ha las lo los más muy no para pero por se si sin su sus también una y ya".split()
 )
+#: The last letter of Latin scripts in the order of code points.
+LATIN_END = "\u024f"
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header "
     "hr html legend li main menu nav ol option p pre section select summary table tbody td tfoot th thead title tr ul".split()
@@ -47,8 +49,10 @@ OTHER_WORDS = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs sidebar aside complementary footer contentinfo masthead comment comments disqus reply replies "
     "respond share sharing social related recommended newsletter subscribe signup login search pagination pager widget toolbar".split()
 )
+#: Beside these a word tells what the page has or allows, as in "has-sidebar" or "comments-open", not what the element is.
+STATE_WORDS = frozenset("has have with without no not is open closed enabled disabled".split())
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.DOTALL)
-MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
+MARKS = re.compile(r"""(?<![\w:-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.IGNORECASE)
 WORDS = re.compile(r"[^\W\d_]+")
 ENDS = {tag: re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE) for tag in RAW_TAGS}
@@ -64,8 +68,12 @@ class Block:
     in_article: bool
     other: bool
     in_form: bool
-    #: Directly in a form, without an element of its own.
-    loose: bool
+
+
+def _is_marked(attributes: str) -> bool:
+    """True if a class, id or role names a part beside the article."""
+    names = (set(re.split(r"[^a-z]+", name)) for value in MARKS.findall(attributes) for name in value.lower().split())
+    return any(not words.isdisjoint(OTHER_WORDS) and words.isdisjoint(STATE_WORDS) for words in names)
 
 
 def blocks(html: str) -> list[Block]:
@@ -79,7 +87,7 @@ def blocks(html: str) -> list[Block]:
     def flush() -> None:
         nonlocal linked
         if pieces and (text := " ".join("".join(pieces).split())):
-            out.append(Block(text, linked, *stack[-1][1:], stack[-1][0] == "form"))
+            out.append(Block(text, linked, *stack[-1][1:]))
         pieces.clear()
         linked = 0
 
@@ -125,9 +133,7 @@ def blocks(html: str) -> list[Block]:
         if stack[-1][0] == "head" and tag != "title":
             stack.pop()
         _, part, in_article, other, in_form = stack[-1]
-        marked = attributes and (
-            any(not OTHER_WORDS.isdisjoint(re.split(r"[^a-z]+", m.lower())) for m in MARKS.findall(attributes)) or HIDDEN.search(attributes)
-        )
+        marked = attributes and (_is_marked(attributes) or HIDDEN.search(attributes))
         if tag in ARTICLE_TAGS and not marked:
             parts += 1
             part, in_article, in_form = parts, True, False
@@ -155,6 +161,8 @@ def _decided(block: Block) -> bool | None:
     if size < LONG:
         return None
     words = WORDS.findall(block.text.lower())
+    if 2 * sum(w[0] > LATIN_END for w in words) > len(words):  # a script whose function words are not listed
+        return True
     return True if sum(w in STOP_WORDS for w in words) >= PROSE * max(1, len(words)) else None
 
 
@@ -170,14 +178,14 @@ def main_text(html: str | None) -> str:
     """The article of a page, its blocks joined by single spaces; empty for null, empty and text-free pages.
 
     Undecided blocks of a part without a decided one are kept, unless they stand
-    outside an article element that holds most of the text, or in a form that does
-    not.  Text directly in such a form belongs to its fields.
+    outside an article element that holds most of the text.  A form that does not
+    hold most of it is no part of the article.
     """
     found = blocks(html or "")
     labels = [_decided(b) for b in found]
     article_leads = _hold_most([b.in_article for b in found], found, labels)
     form_leads = _hold_most([b.in_form for b in found], found, labels)
-    labels = [False if b.loose and not form_leads else label for b, label in zip(found, labels)]
+    labels = [False if b.in_form and not form_leads else label for b, label in zip(found, labels)]
     nearest = [(float("inf"), form_leads if b.in_form else b.in_article or not article_leads) for b in found]
     for order in (range(len(found)), range(len(found) - 1, -1, -1)):
         last: dict[int, tuple[int, bool]] = {}

@@ -64,6 +64,24 @@ def test_a_form_around_the_page_keeps_its_text():
     assert html_text.main_text(f"<body><form><label>Name<input><p>{PROSE}</p></form>") == PROSE.strip()
 
 
+def test_states_and_other_attributes_do_not_hide_an_article():
+    for start in (
+        '<div class="content with-sidebar">', '<div id="page" class="has-sidebar">', '<article class="post comments-open">', '<main class="layout no-banner">',
+        '<div data-class="menu">', '<div aria-id=menu xml:id="sidebar">',
+    ):
+        end = f"</{start[1:].split()[0]}>"
+        assert html_text.main_text(f"<body>{start}<p>{PROSE}</p><p>Tail</p><div class='sidebar'><p>{PROSE}</p></div>{end}") == f"{PROSE}Tail", start
+
+
+def test_long_text_needs_no_listed_function_words_in_other_scripts():
+    text = "Сегодня утром над городом прошёл тёплый дождь, и все улицы долго блестели под ярким весенним солнцем."
+    assert html_text.main_text(f"<body><div><a href=x>Новости города и области</a></div><div>{text}</div>") == text
+
+
+def test_a_sign_up_form_in_an_article_is_left_out():
+    assert html_text.main_text(f"<body><article><p>{PROSE}</p><p>{PROSE}</p><form><p>{PROSE}</p><input></form><p>Tail</p></article>") == f"{PROSE}{PROSE}Tail"
+
+
 def test_a_head_without_end_tag_ends_before_the_text():
     for start in ("<html><head><title>T</title>", "<head><meta charset=utf-8><title>T</title><style>p{}</style>\n", "<head><title>T"):
         assert html_text.main_text(f"{start}<p>{PROSE}</p><p>Tail</p>") == f"{PROSE}Tail"
