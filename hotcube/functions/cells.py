@@ -50,9 +50,14 @@ def cell_corner(index: Column, lo: Num, size: Num) -> Column:
     return index * as_col(size) + as_col(lo)
 
 
-def axis_span(i: Column, lo: Num, hi: Num) -> Column:
-    """Number of in-bounds positions among ``i - 1, i, i + 1`` on an axis ``lo..hi``."""
-    return F.least(i + F.lit(1), as_col(hi)) - F.greatest(i - F.lit(1), as_col(lo)) + F.lit(1)
+def axis_span(i: Column, lo: Num, hi: Num, reach: int = 1) -> Column:
+    """Number of in-bounds positions at most ``reach`` from ``i`` on an axis ``lo..hi``."""
+    return F.least(i + F.lit(reach), as_col(hi)) - F.greatest(i - F.lit(reach), as_col(lo)) + F.lit(1)
+
+
+def indices_around(axis: str, reach: int, n: int) -> Column:
+    """A row for every in-bounds index at most ``reach`` from the one in column ``axis``."""
+    return F.explode(F.sequence(F.greatest(F.col(axis) - reach, F.lit(0)), F.least(F.col(axis) + reach, F.lit(n - 1))))
 
 
 def neighbour_weight(cx: Column, cy: Column, t: Column, nx: Num, ny: Num, steps: Num) -> Column:

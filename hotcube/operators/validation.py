@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotcube.functions.cells import axis_span, gi_star
+from hotcube.functions.cells import axis_span, gi_star, indices_around
 from hotcube.grid import DEFAULT_GRID, GridSpec
 from hotcube.operators.cube import grid_cells
 from hotcube.operators.ranking import rank_within
@@ -16,11 +16,6 @@ from hotcube.operators.stats import squared
 from hotcube.session import materialize
 
 
-def _around(axis: str, reach: int, n: int):
-    """The in-bounds indices at most ``reach`` from the one in column ``axis``."""
-    return F.explode(F.sequence(F.greatest(F.col(axis) - reach, F.lit(0)), F.least(F.col(axis) + reach, F.lit(n - 1))))
-
-
 def hotspot_backtest(spark: SparkSession, counts: DataFrame, spec: GridSpec = DEFAULT_GRID, k: int = 50) -> DataFrame:
     """Share of each step's points in the ``k`` hottest places of all steps before it.
 
@@ -34,7 +29,7 @@ def hotspot_backtest(spark: SparkSession, counts: DataFrame, spec: GridSpec = DE
     m = F.sum("c") / F.lit(spec.cells)
     spread = F.sum(squared(F.col("c"))).cast("double") / F.lit(spec.cells) - m * m
     moments = known.groupBy("d").agg(m.alias("m"), F.sqrt(F.greatest(spread, F.lit(0.0))).alias("sd"))
-    sent = known.select("d", "c", "cy", _around("cx", 1, spec.nx).alias("cx")).select("d", "c", "cx", _around("cy", 1, spec.ny).alias("cy"))
+    sent = known.select("d", "c", "cy", indices_around("cx", 1, spec.nx).alias("cx")).select("d", "c", "cx", indices_around("cy", 1, spec.ny).alias("cy"))
     sums = sent.groupBy("d", "cx", "cy").agg(F.sum("c").alias("s"))
     days = F.explode(F.sequence(F.lit(2), F.lit(spec.steps))).alias("d")
     places = grid_cells(spark, spec).select("cx", "cy", days).join(sums, ["d", "cx", "cy"], "left").fillna(0, ["s"]).join(moments, "d")
@@ -60,8 +55,8 @@ def autocorrelation_by_distance(spark: SparkSession, counts: DataFrame, spec: Gr
     totals = counts.groupBy("cx", "cy").agg(F.sum("n").alias("x"))
     x = materialize(grid_cells(spark, spec).join(totals, ["cx", "cy"], "left").fillna(0, ["x"]))
     mean = x.agg(F.sum("x") / F.lit(cells)).scalar()
-    sent = x.select("x", "cy", F.col("cx").alias("ax"), _around("cx", reach, spec.nx).alias("cx"))
-    sent = sent.select("x", "cx", "ax", F.col("cy").alias("ay"), _around("cy", reach, spec.ny).alias("cy"))
+    sent = x.select("x", "cy", F.col("cx").alias("ax"), indices_around("cx", reach, spec.nx).alias("cx"))
+    sent = sent.select("x", "cx", "ax", F.col("cy").alias("ay"), indices_around("cy", reach, spec.ny).alias("cy"))
     away = F.greatest(F.abs(F.col("cx") - F.col("ax")), F.abs(F.col("cy") - F.col("ay")))
     rings = sent.withColumn("away", away).where("away > 0").groupBy("cx", "cy", "away").agg(F.sum("x").alias("near"), F.count(F.lit(1)).alias("k"))
     discs = rings.select("cx", "cy", "near", "k", F.explode(F.sequence(F.col("away"), F.lit(reach))).alias("r"))

@@ -10,9 +10,12 @@ from hotcube.functions.parsing import parse_decimal
 from hotcube.operators.ranking import with_global_position
 from hotcube.operators.spatial_join import points_in_rects
 from hotcube.operators.stats import squared
-from hotcube.session import materialize
+from hotcube.session import materialize, stored
 from hotcube.sources.trips import DROPOFF_LAT, DROPOFF_LON, PICKUP_LAT, PICKUP_LON
 
+#: Moves along the trips between two looks at whether the shares still change.
+MOVES_PER_ROUND = 5
+
 
 def touching_zones(zones: DataFrame, size: float = 0.01) -> DataFrame:
     """``zone_id, neighbour`` for zones whose closed rectangles share a point; each zone is its own neighbour.
@@ -68,3 +71,35 @@ def zone_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
     ended = started.select("from_zone", F.col("to_lon").alias("lon"), F.col("to_lat").alias("lat"))
     both = points_in_rects(ended, zones.select(F.col("zone_id").alias("to_zone"), *edges))
     return both.groupBy("from_zone", "to_zone").agg(F.count(F.lit(1)).alias("trips"))
+
+
+def zone_circulation(flows: DataFrame, restart: float = 0.15, tolerance: float = 1e-5) -> DataFrame:
+    """Where taxis gather in the long run: ``zone_id, pickup_share, long_run_share``.
+
+    ``flows`` holds ``from_zone, to_zone, trips``.  A taxi's next trip starts where its
+    last one ended.  With probability ``restart``, and wherever no trip leaves, it
+    begins anew like an average pickup.
+
+    Starting anew adds the same mix of zones however often it happens.  It is
+    therefore enough to let one unit of new taxis follow the trips until each has
+    started anew, and to scale the sums to 1 in the end.  The first guess already has
+    about the right total.  Work stops when no zone changes by more than ``tolerance``
+    of itself in a round.
+    """
+    flows = stored(flows)
+    leaving = flows.groupBy("from_zone").agg(F.sum("trips").alias("leaving"))
+    share = F.col("leaving") / leaving.agg(F.sum("leaving")).scalar()
+    starts = stored(leaving.select(F.col("from_zone").alias("zone_id"), share.alias("mass")))
+    moves = stored(flows.join(leaving, "from_zone").select("from_zone", "to_zone", ((1 - restart) * F.col("trips") / F.col("leaving")).alias("part")))
+    mass, change = starts.select("zone_id", (F.col("mass") / restart).alias("mass")), 1.0
+    while change > tolerance:
+        before = mass.withColumnRenamed("mass", "before")
+        for _ in range(MOVES_PER_ROUND):
+            moved = moves.join(mass.withColumnRenamed("zone_id", "from_zone"), "from_zone").select(F.col("to_zone").alias("zone_id"), (F.col("part") * F.col("mass")).alias("mass"))
+            mass = moved.unionByName(starts).groupBy("zone_id").agg(F.sum("mass").alias("mass"))
+        mass = stored(mass)
+        moved_by = F.abs(1 - F.coalesce("before", F.lit(0.0)) / F.col("mass"))
+        change = mass.join(before, "zone_id", "left").agg(F.coalesce(F.max(moved_by), F.lit(0.0))).first()[0]
+    long_run = F.col("mass") / mass.agg(F.sum("mass")).scalar()
+    shares = mass.select("zone_id", long_run.alias("long_run_share")).join(starts.withColumnRenamed("mass", "pickup_share"), "zone_id", "left")
+    return shares.fillna(0.0, ["pickup_share"]).select("zone_id", "pickup_share", "long_run_share")

@@ -346,6 +346,13 @@ def autocorrelation_by_distance(spark: SparkSession, data_dir: str) -> DataFrame
     return validation.autocorrelation_by_distance(spark, pickup_counts(spark, data_dir))
 
 
+def hotspots_self_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All hot and cold places over the month, with a neighbourhood size found from the data and few false finds."""
+    from hotcube.operators import planar
+
+    return planar.hotspots_self_tuned(spark, pickup_counts(spark, data_dir))
+
+
 def hotspot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 boxes in space and time, of any size, with most pickups beyond what their place and their days explain."""
     from hotcube.operators.scan import unusual_boxes
@@ -398,6 +405,14 @@ def trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_typed(spark, typed_path)
 
 
+def trips_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed pickup table sorted along a space-filling curve, so that range queries skip most of it."""
+    from hotcube.plans.place_table import read_by_place, write_by_place
+    from hotcube.session import run_folder
+
+    return read_by_place(spark, write_by_place(trips_table(spark, data_dir), run_folder(spark, "trips-by-place")))
+
+
 def trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected trip rows with the reason of their first failing check, written as a table of their own and read back."""
     from hotcube.operators.quality import quarantine
@@ -507,6 +522,13 @@ def zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.zone_flows(trips_table(spark, data_dir), table(spark, data_dir, "zones"))
 
 
+def zone_circulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of taxis in each zone in the long run if each next trip starts where the last one ended."""
+    from hotcube.operators import zones
+
+    return zones.zone_circulation(zone_flows(spark, data_dir))
+
+
 def window_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups per query window and requested day (null day: any day); 0 when none match."""
     from hotcube.operators.spatial_join import count_points_in_rects, xy_points

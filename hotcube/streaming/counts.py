@@ -8,12 +8,14 @@ cell can receive rows at any time, so no row is dropped for being late, and the
 state holds one row per occupied cell.
 
 After each batch the updated cells (with their absolute running counts)
-replace their rows in the count table: the batch writes a new snapshot,
-``snapshot/batch_id=N``, made of the previous snapshot's other rows and the
-updated ones.  A snapshot holds one row per occupied cell, so its size follows
-the grid, not the stream.  A replayed batch starts again from the snapshot
-before it and rewrites its own folder with the same rows, so a restart after a
-stop neither loses nor double counts rows.
+replace their rows in the count table: the batch writes a new snapshot, made of
+the previous snapshot's other rows and the updated ones.  A snapshot holds one
+row per occupied cell, so its size follows the grid, not the stream.  Snapshots
+take turns in three folders, ``slot=0`` to ``slot=2``: each replaces the one
+three batches before it, so the table does not grow with the number of batches,
+and a reader has two batches' time to finish.  A replayed batch starts again from
+the snapshot before it and rewrites its own folder with the same rows, so a
+restart after a stop neither loses nor double counts rows.
 """
 
 from __future__ import annotations
@@ -31,7 +33,10 @@ from hotcube.plans.analyses import grid_points, trip_points
 from hotcube.sources.trips import TRIP_COLUMNS
 
 TRIP_SCHEMA = ", ".join(f"{c} string" for c in TRIP_COLUMNS)
-COUNT_SCHEMA = "cx int, cy int, t int, n bigint, batch_id bigint"
+COUNT_SCHEMA = "cx int, cy int, t int, n bigint"
+TOP_SCHEMA = "rank int, lat double, lon double, time_step int, z double"
+#: Snapshots kept at a time.
+SLOTS = 3
 
 
 def trip_stream(spark: SparkSession, source: str, fmt: str = "parquet", files_per_batch: int | None = None, glob: str | None = None) -> DataFrame:
@@ -51,46 +56,51 @@ def running_counts(trips: DataFrame, spec: GridSpec = DEFAULT_GRID) -> DataFrame
     return cell_counts(grid_points(trip_points(trips), spec))
 
 
-def _snapshots(spark: SparkSession, table: str) -> DataFrame | None:
+def _snapshots(spark: SparkSession, path: str, schema: str) -> DataFrame:
     from pyspark.errors import AnalysisException
 
+    schema = f"{schema}, slot int, batch_id bigint"
     try:
-        return spark.read.schema(COUNT_SCHEMA).parquet(f"{table}/snapshot")
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
+        return spark.createDataFrame([], schema)
 
 
-def _latest(snapshots: DataFrame, before: int | None = None) -> int | None:
-    """Number of the latest snapshot (before another), from the names of the folders alone."""
+def latest_rows(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """Rows of the latest snapshot in ``path`` (before a given batch); none before the first batch.
+
+    The latest is found from the names of the folders alone.
+    """
+    snapshots = _snapshots(spark, path, schema)
     numbers = {int(n) for f in snapshots.inputFiles() for n in re.findall(r"/batch_id=(\d+)/", f)}
-    return max((n for n in numbers if before is None or n < before), default=None)
+    last = max((n for n in numbers if before is None or n < before), default=-1)
+    return snapshots.where(F.col("batch_id") == last).drop("slot", "batch_id")
+
+
+def write_latest(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write a batch's snapshot in place of the one ``SLOTS`` batches before it."""
+    numbered = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    writer = numbered.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("batch_id")
+    writer.parquet(f"{path}/slot={batch_id % SLOTS}")
 
 
 def write_updates(table: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch sink: write snapshot ``N`` from snapshot ``< N`` and the batch's updated cells."""
 
     def sink(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        new = updates.select(*CELL, "n")
-        snaps = _snapshots(spark, table)
-        if snaps is not None:
-            last = _latest(snaps, batch_id)
-            if last is not None:
-                kept = snaps.where(F.col("batch_id") == last).select(*CELL, "n").join(new.select(*CELL), list(CELL), "left_anti")
-                new = kept.unionByName(new)
-        new.write.mode("overwrite").parquet(f"{table}/snapshot/batch_id={batch_id}")
+        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in updates.schema)
+        before = latest_rows(updates.sparkSession, f"{table}/snapshot", schema, batch_id)
+        kept = before.join(updates.select(*CELL), list(CELL), "left_anti")
+        write_latest(kept.unionByName(updates), f"{table}/snapshot", batch_id)
 
     return sink
 
 
 def read_count_table(spark: SparkSession, table: str) -> DataFrame:
     """Current counts: the latest snapshot."""
-    snaps = _snapshots(spark, table)
-    if snaps is None:
-        return spark.createDataFrame([], "cx int, cy int, t int, n bigint")
-    return snaps.where(F.col("batch_id") == _latest(snaps)).select(*CELL, F.col("n").cast("bigint"))
+    return latest_rows(spark, f"{table}/snapshot", COUNT_SCHEMA)
 
 
 def start_counts(
@@ -110,6 +120,18 @@ def start_counts(
     is fixed in the checkpoint when the query first starts (later values are
     ignored by Spark), and defaults to the session's shuffle partitions.
     """
+    return start_running(running_counts(trips, spec), table, checkpoint, on_batch, available_now, state_partitions)
+
+
+def start_running(
+    running: DataFrame,
+    table: str,
+    checkpoint: str,
+    on_batch: Callable[[int], None] | None = None,
+    available_now: bool = True,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Keep the streaming aggregate ``running``, one row per ``cx, cy, t``, current in ``table``; see ``start_counts``."""
     store = write_updates(table)
 
     def sink(updates: DataFrame, batch_id: int) -> None:
@@ -118,15 +140,14 @@ def start_counts(
             on_batch(batch_id)
 
     writer = (
-        running_counts(trips, spec)
-        .writeStream.outputMode("update")
+        running.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(sink)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     if state_partitions is None:
         return writer.start()
-    spark = trips.sparkSession
+    spark = running.sparkSession
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     try:
@@ -136,17 +157,16 @@ def start_counts(
 
 
 def hotspot_refresher(spark: SparkSession, table: str, out: str, spec: GridSpec = DEFAULT_GRID, k: int = 50) -> Callable[[int], None]:
-    """After a batch: rank the current counts and store the top ``k`` as ``top/batch_id=N``."""
+    """After a batch: rank the current counts and store the top ``k``."""
     from hotcube.plans.analyses import hotspots_sparse
 
     def refresh(batch_id: int) -> None:
         current = read_count_table(spark, table)
-        hotspots_sparse(current, spec, k).write.mode("overwrite").parquet(f"{out}/top/batch_id={batch_id}")
+        write_latest(hotspots_sparse(current, spec, k), f"{out}/top", batch_id)
 
     return refresh
 
 
 def read_latest_hotspots(spark: SparkSession, out: str) -> DataFrame:
     """The top ``k`` stored by the latest batch."""
-    top = spark.read.schema("rank int, lat double, lon double, time_step int, z double, batch_id bigint").parquet(f"{out}/top")
-    return top.where(F.col("batch_id") == _latest(top)).select("rank", "lat", "lon", "time_step", "z")
+    return latest_rows(spark, f"{out}/top", TOP_SCHEMA)

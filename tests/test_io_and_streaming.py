@@ -136,6 +136,48 @@ def test_streaming_hotspots_match_batch(spark, scratch_dir):
     assert got == want
 
 
+def test_old_snapshots_are_replaced(spark, scratch_dir):
+    from hotcube.streaming.counts import latest_rows, write_latest
+
+    for batch in (0, 1, 2, 3, 4, 4):
+        write_latest(spark.createDataFrame([(batch,)], "v int"), f"{scratch_dir}/table", batch)
+    kept = [f for _, folders, _ in os.walk(f"{scratch_dir}/table") for f in folders if f.startswith("batch_id=")]
+    assert sorted(kept) == ["batch_id=2", "batch_id=3", "batch_id=4"]
+    assert [r.v for r in latest_rows(spark, f"{scratch_dir}/table", "v int").collect()] == [4]
+    assert [r.v for r in latest_rows(spark, f"{scratch_dir}/table", "v int", before=4).collect()] == [3]
+    assert latest_rows(spark, f"{scratch_dir}/none", "v int").count() == 0
+
+
+def test_faded_hotspots_equal_a_plain_computation(spark, scratch_dir):
+    """Late pickups, a pickup years before the others, two batches of files and a restart between them."""
+    import numpy as np
+
+    from hotcube.grid import DEFAULT_GRID as grid
+    from hotcube.streaming import decayed
+    from tests.test_planar_places_and_circulation import plain_scores
+
+    random = np.random.default_rng(2)
+    spots = [(f"2015-01-{d:02d} {h:02d}:30:15", i, j) for d, h, i, j in zip(*(random.integers(a, b, 300) for a, b in ((1, 29), (0, 24), (20, 26), (10, 15))))]
+    spots += [("2009-07-01 00:00:00", 3, 3), ("2015-01-31 23:59:59", 22, 12)]
+    trips = full_rows(spark, [(ts, str(grid.x0 + 0.01 * i + 0.005), str(grid.y0 + 0.01 * j + 0.005)) for ts, i, j in spots] + ROWS[-4:])
+    source, folder, checkpoint = (os.path.join(scratch_dir, n) for n in ("src", "hot", "ckpt"))
+    for part in trips.randomSplit([0.5, 0.5], seed=3):
+        part.coalesce(2).write.mode("append").parquet(source)
+        decayed.start_decayed(stream_counts.trip_stream(spark, source, files_per_batch=1), folder, checkpoint).awaitTermination()
+    got = decayed.read_decayed(spark, folder).orderBy("rank").collect()
+
+    times = np.array([s[0].replace(" ", "T") for s in spots], "datetime64[s]")
+    x = np.zeros((grid.nx, grid.ny))
+    for (_, i, j), age in zip(spots, (times.max() - times).astype(float) / 86400):
+        x[i, j] += 0.5**age
+    z = plain_scores(x, 1)
+    want = sorted(z, key=lambda c: (-round(z[c], 6), c))[:50]
+    cells = [(round((r.lon - grid.x0) / 0.01), round((r.lat - grid.y0) / 0.01)) for r in got]
+    assert cells == want and [r["rank"] for r in got] == list(range(50))
+    np.testing.assert_allclose([r.z for r in got], [z[c] for c in want], rtol=1e-9)
+    np.testing.assert_allclose([r.weight for r in got], [x[c] for c in want], rtol=1e-9)
+
+
 def test_upsert_is_idempotent(spark, scratch_dir):
     table = os.path.join(scratch_dir, "counts")
     batches = []
