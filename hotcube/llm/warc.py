@@ -1,7 +1,8 @@
 """Write pages as sharded WARC archives, and read them back.
 
-A shard holds a fixed range of page ids in their order, so archives do not depend
-on how Spark deals out the rows: the same pages give the same files, byte for byte.
+Pages are sorted by id and cut into shards of about equal size by their running
+total of bytes.  Archives therefore do not depend on how the ids are spread or how
+Spark deals out the rows: the same pages give the same files, byte for byte.
 Records are gzip members; a file is rolled once it has reached its compressed size.
 Tasks write under temporary names.  Only files of tasks that succeeded are listed
 and renamed, and readers open only what the manifest lists, so repeated and lost
@@ -20,11 +21,18 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Page ids per shard, and compressed bytes from which a shard goes on in another file.
-SHARD_IDS, FILE_BYTES = 2048, 1 << 30
+from hotcube.session import stored
+
+#: Compressed bytes from which a shard goes on in another file.
+FILE_BYTES = 256 << 20
+#: Payload bytes of a shard: the least, and the most while ``MAX_SHARDS`` shards of that size hold all pages.
+SHARD_BYTES, MAX_SHARDS = (4 << 20, 4 << 30), 10_000
+#: Shards into which smaller tables are cut, so that many tasks share the work.
+USUAL_SHARDS = 64
 #: Payload bytes and records that leave a task at once.
 BATCH_BYTES, BATCH_RECORDS = 16 << 20, 1000
 RECORD = "record_id string, record_type string, target_uri string, refers_to string, payload_digest string, payload_bytes long"
@@ -62,21 +70,45 @@ def repeats(pages: DataFrame) -> DataFrame:
     return pages.join(kept, "sha1").where(~F.col("page_id").eqNullSafe(F.col("refers_to"))).select("page_id", "sha1", "refers_to").distinct()
 
 
-def write_archives(pages: DataFrame, folder: str, shard_ids: int = SHARD_IDS, file_bytes: int = FILE_BYTES, date: str = "2024-01-01T00:00:00Z") -> DataFrame:
+def shard_starts(pages: DataFrame, shard_bytes: int | None = None) -> list[int]:
+    """The first page id of every shard, at most ``MAX_SHARDS`` of them.
+
+    ``pages`` holds ``page_id, size``.  Ids are sorted over all tasks.  Each adds up
+    its own sizes, and the totals of the tasks before it are added.
+    """
+    ids = pages.where("page_id is not null").groupBy("page_id").agg(F.sum("size").alias("size"))
+    ids = stored(ids.orderBy("page_id").withColumn("task", F.spark_partition_id()))
+    tasks = ids.groupBy("task").agg(F.sum("size").alias("held"))
+    total = tasks.agg(F.coalesce(F.sum("held"), F.lit(0))).first()[0]
+    least, most = SHARD_BYTES
+    limit = max(shard_bytes or max(least, min(total // USUAL_SHARDS, most)), -(-total // MAX_SHARDS), 1)
+    earlier = tasks.select("task", (F.sum("held").over(Window.orderBy("task")) - F.col("held")).alias("earlier"))
+    within = F.sum("size").over(Window.partitionBy("task").orderBy("page_id")) - F.col("size")
+    shard = F.floor((F.col("earlier") + F.col("within")) / limit).alias("shard")
+    firsts = ids.withColumn("within", within).join(earlier, "task").groupBy(shard).agg(F.min("page_id").alias("start"))
+    return sorted(r["start"] for r in firsts.collect())
+
+
+def write_archives(pages: DataFrame, folder: str, shard_bytes: int | None = None, file_bytes: int = FILE_BYTES, date: str = "2024-01-01T00:00:00Z") -> DataFrame:
     """Write a record for every row of ``pages`` (``page_id, url, html``) into a new ``folder``, and return its manifest.
 
     Null html is an empty payload.  Of equal payloads the one with the largest id
     is a response and the others refer to it; rows that repeat that id are
     responses too.  Null ids come first.  The folder must be one that all
-    executors reach.  The manifest holds ``file, bytes, records``.
+    executors reach.  ``shard_bytes`` of payload make a shard; by default the size
+    of the table decides.  The manifest holds ``file, bytes, records``.
     """
     spark = pages.sparkSession
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("sha1", F.sha1("html"))
     # What a revisit refers to travels as a row of its own just before the page's, so that payloads are shuffled once.
-    tagged = repeats(rows.select("page_id", "sha1")).withColumn("url", F.lit(None).cast("string")).withColumn("html", F.lit(None).cast("string"))
+    facts = stored(rows.select("page_id", "sha1", F.octet_length("html").cast("long").alias("size")))
+    tagged = repeats(facts.select("page_id", "sha1")).withColumn("url", F.lit(None).cast("string")).withColumn("html", F.lit(None).cast("string"))
     tagged = tagged.unionByName(rows.withColumn("refers_to", F.lit(None).cast("long")))
-    shard = F.coalesce(F.floor(F.col("page_id") / shard_ids), F.lit(-1)).cast("long")
-    tagged = tagged.withColumn("shard", shard).repartition("shard").sortWithinPartitions("shard", "page_id", "sha1", F.col("html").isNotNull(), "url")
+    edges = sorted({float(start) for start in shard_starts(facts, shard_bytes)}) or [0.0]
+    cut = Bucketizer(splits=[-float("inf"), *edges, float("inf")], inputCol="_place", outputCol="_shard", handleInvalid="keep")
+    tagged = cut.transform(tagged.withColumn("_place", F.col("page_id").cast("double")))
+    shard = F.when(F.col("page_id").isNull(), 0).otherwise(F.col("_shard")).cast("long")
+    tagged = tagged.withColumn("shard", shard).drop("_place", "_shard").repartition("shard").sortWithinPartitions("shard", "page_id", "sha1", F.col("html").isNotNull(), "url")
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
@@ -98,7 +130,7 @@ def write_archives(pages: DataFrame, folder: str, shard_ids: int = SHARD_IDS, fi
                     close()
                     part = part + 1 if row["shard"] == now else 0
                     now, size, records = row["shard"], 0, 0
-                    name = f"pages-{now + 1:08d}-{part:04d}.warc.gz"
+                    name = f"pages-{now:08d}-{part:04d}.warc.gz"
                     done.append((name, f"{name}.{uuid.uuid4().hex}", 0, 0))
                     out = store.open_output_stream(f"{root}/tmp/{done[-1][1]}", compression=None)
                 target = refers[2] if refers and refers[:2] == (row["page_id"], row["sha1"]) else None

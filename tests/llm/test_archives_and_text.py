@@ -13,7 +13,7 @@ def test_archives_round_trip_and_are_the_same_each_time(spark, scratch_dir):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("sha1", F.lit("clash"))
     folders = [f"{scratch_dir}/{n}" for n in "ab"]
     for folder, n in zip(folders, (2, 5)):
-        warc.write_archives(pages.repartition(n), f"file://{folder}", shard_ids=100, file_bytes=2000)
+        warc.write_archives(pages.repartition(n), f"file://{folder}", shard_bytes=40_000, file_bytes=2000)
     files = [{p.name: p.read_bytes() for p in pathlib.Path(f).glob("*.warc.gz")} for f in folders]
     assert files[0] == files[1] and len(files[0]) > 8
     records = warc.read_archives(spark, f"file://{folders[0]}").collect()
@@ -31,6 +31,17 @@ def test_archives_round_trip_and_are_the_same_each_time(spark, scratch_dir):
     assert empty.count() == 0 and warc.read_archives(spark, f"file://{scratch_dir}/c").count() == 0
 
 
+def test_scattered_ids_share_archives(spark, scratch_dir):
+    ids = [(i * 2654435761 % 2**40 - 2**39, "http://h/", f"page {i} " * 50) for i in range(400)]
+    pages = spark.createDataFrame(ids, "page_id long, url string, html string")
+    assert warc.write_archives(pages, f"file://{scratch_dir}/one").count() == 1
+    total = sum(len(html) for _, _, html in ids)
+    several = warc.write_archives(pages, f"file://{scratch_dir}/ten", shard_bytes=total // 10 + 1).collect()
+    assert len(several) == 10 and {r.records for r in several} <= set(range(35, 46))
+    ordered = [r.record_id for r in warc.read_archives(spark, f"file://{scratch_dir}/one").collect()]
+    assert [int(i.split(":")[2]) for i in ordered] == sorted(i for i, _, _ in ids)
+
+
 # Pages made up for the tests.
 PROSE = "This is the first sentence of the article, and it goes on for long enough to be told from a menu. "
 
