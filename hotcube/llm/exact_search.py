@@ -17,8 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Rows of a block of candidates and of a block of queries.
-CANDIDATE_ROWS, QUERY_ROWS = 1024, 2048
+#: Weights in a block of candidates or of queries.  Every query is copied to each block of candidates and
+#: every candidate to each block of queries, so blocks are as large as a task's memory allows.
+BLOCK_WEIGHTS = 1 << 22
+#: Candidates are cut into this many blocks even if fewer would do, as long as each has ``SPAN`` rows.
+USUAL_BLOCKS = 64
 #: Candidates and queries whose scores are held at once.
 SPAN, RUN = 1024, 128
 
@@ -41,6 +44,14 @@ def _matrix(rows: pa.ChunkedArray) -> np.ndarray:
     return out
 
 
+def _first(query: np.ndarray, vec: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` highest scores of every query; ties go to smaller ids."""
+    order = np.lexsort((vec, -score, query))
+    query, vec, score = query[order], vec[order], score[order]
+    place = np.arange(len(query)) - np.searchsorted(query, query)
+    return query[place < k], vec[place < k], score[place < k]
+
+
 def best_rows(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Up to ``k`` best (query, candidate, score) rows per query; ties go to smaller ids, and no query finds its own id."""
     terms = min(queries.shape[1], vectors.shape[1])
@@ -50,6 +61,7 @@ def best_rows(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vecto
     ids, postings = ids[order], np.ascontiguousarray(vectors[order, :terms].T).astype(kind)
     for i in range(0, len(queries), RUN):
         asked, weights = query_ids[i : i + RUN], queries[i : i + RUN, :terms].astype(kind)
+        found = []
         for j in range(0, len(ids), SPAN):
             span = ids[j : j + SPAN]
             scores = np.zeros((len(asked), len(span)), kind)
@@ -69,7 +81,8 @@ def best_rows(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vecto
             query = np.repeat(np.arange(len(asked)), top.shape[1])
             top = top.ravel()
             other = ~own[query, top]
-            yield asked[query[other]], span[top[other]], scores[query, top][other]
+            found.append((asked[query[other]], span[top[other]], scores[query, top][other]))
+        yield _first(*(np.concatenate(c) for c in zip(*found)), k)
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
@@ -83,8 +96,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """
     rows = vectors.where(F.col("vec_id").isNotNull() & F.col("weights").isNotNull()).select("vec_id", "weights")
     asking = rows.where(is_query).groupBy("vec_id").agg(F.min("weights").alias("weights"))
-    n_rows, n_queries = rows.count(), asking.count()
-    row_blocks, query_blocks = -(-n_rows // CANDIDATE_ROWS) or 1, -(-n_queries // QUERY_ROWS) or 1
+    n_rows, longest = rows.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("weights")), F.lit(0))).first()
+    block_rows = max(1, BLOCK_WEIGHTS // max(1, longest))
+    row_blocks = max(1, -(-n_rows // block_rows), min(USUAL_BLOCKS, -(-n_rows // SPAN)))
+    query_blocks = max(1, -(-asking.count() // block_rows))
 
     def block(of: int, seed: int) -> Column:
         return F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(of)).cast("int")
@@ -101,12 +116,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         else:
             found = list(best_rows(queries["vec_id"].to_numpy(), _matrix(queries["weights"]), candidates["vec_id"].to_numpy(), _matrix(candidates["weights"]), k))
         query, vec, score = (np.concatenate(c) for c in zip(*found))
-        order = np.lexsort((vec, -score, query))
-        query, vec, score = query[order], vec[order], score[order]
-        first = np.concatenate([[True], query[1:] != query[:-1]]) if len(query) else np.zeros(0, bool)
-        place = np.arange(len(query)) - np.maximum.accumulate(np.where(first, np.arange(len(query)), 0))
-        best = place < k
-        return pa.table({"query_id": query[best], "vec_id": vec[best], "score": score[best]})
+        return pa.table({"query_id": query, "vec_id": vec, "score": score})
 
     kept = left.groupBy("b", "q").cogroup(right.groupBy("b", "q")).applyInArrow(scored, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
