@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from hotcube.functions.cells import bucket_index
 
 # Largest expanded rectangle side that is broadcast instead of shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 200_000
 
 
 def weighted_points(points: DataFrame, x: str = "lon", y: str = "lat", extra: Sequence[str] = ("t",)) -> DataFrame:

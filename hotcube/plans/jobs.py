@@ -480,10 +480,8 @@ def sink_full_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- zones and range queries ---------------------------------------------------------------
 
-# Bucket side (degrees) for joining points to zones and query windows.
+# Bucket side (degrees) for joining points to zones.
 RECT_BUCKET = 0.01
-# The same where points are few and windows are large.
-WIDE_BUCKET = 1.0
 RECT_ORIGIN = (DEFAULT_GRID.x0, DEFAULT_GRID.y0)
 
 
@@ -531,31 +529,20 @@ def zone_circulation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_range_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups per query window and requested day (null day: any day); 0 when none match."""
-    from hotcube.operators.spatial_join import count_points_in_rects, xy_points
-
-    windows = table(spark, data_dir, "query_windows")
-    pts = xy_points(pickup_points(spark, data_dir))
-    return _per_window(windows, count_points_in_rects(pts, _daily(windows), ("window_id",), RECT_ORIGIN, RECT_BUCKET, shared=("t",)))
+    return _window_counts(spark, data_dir, "query_windows")
 
 
 def window_range_counts_large(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pickups per window and requested day, for windows that reach far beyond the study area.
+    """Pickups per window and requested day, for windows that reach far beyond the study area."""
+    return _window_counts(spark, data_dir, "wide_windows")
 
-    Inside the study area, where points are dense, windows are cut to its size and
-    fine buckets count them.  The few points elsewhere are counted in wide buckets,
-    so that a window over the whole world costs a few thousand rows.
-    """
-    from hotcube.operators.spatial_join import count_points_in_rects, xy_points
 
-    area, windows = DEFAULT_GRID, table(spark, data_dir, "wide_windows")
-    daily, pts = _daily(windows), pickup_points(spark, data_dir)
-    inside = F.col("lon").between(area.x0, area.x1) & F.col("lat").between(area.y0, area.y1)
-    low = {c: F.greatest(F.col(c), F.lit(edge)) for c, edge in (("x1", area.x0), ("y1", area.y0))}
-    high = {c: F.least(F.col(c), F.lit(edge)) for c, edge in (("x2", area.x1), ("y2", area.y1))}
-    cut = daily.withColumns(low | high).where("x1 <= x2 and y1 <= y2")
-    near = count_points_in_rects(xy_points(pts.where(inside)), cut, ("window_id",), RECT_ORIGIN, RECT_BUCKET, shared=("t",))
-    far = count_points_in_rects(xy_points(pts.where(~inside)), daily, ("window_id",), RECT_ORIGIN, WIDE_BUCKET, shared=("t",))
-    return _per_window(windows, near.unionByName(far))
+def _window_counts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    from hotcube.operators.spatial_join import xy_points
+    from hotcube.operators.window_counts import count_in_windows
+
+    windows = table(spark, data_dir, name)
+    return _per_window(windows, count_in_windows(xy_points(pickup_points(spark, data_dir)), _daily(windows)))
 
 
 def _daily(windows: DataFrame) -> DataFrame:
