@@ -1,11 +1,12 @@
 """Whitening of vectors along their leading principal components.
 
 The components are found by subspace iteration.  A block of directions is multiplied
-with the covariance by passes over the distributed, centred vectors; a Chebyshev
-recurrence over several passes damps the part of the spectrum that is not wanted, and
-QR and Rayleigh-Ritz turn the block into the best directions it holds.  This goes on
-until what the covariance leaves of each component proves it exact.  The covariance
-itself is never formed, so wide vectors need no square table.
+with the covariance again and again; a Chebyshev recurrence over several products damps
+the part of the spectrum that is not wanted, and QR and Rayleigh-Ritz turn the block into
+the best directions it holds.  This goes on until what the covariance leaves of each
+component proves it exact.  The covariance comes from one pass over the distributed,
+centred vectors.  For wide vectors it is never formed, so they need no square table: each
+product is then a pass of its own.
 """
 
 from __future__ import annotations
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 from hotcube.session import materialize
 
 COMPONENTS = 4
-#: Directions iterated beside the wanted ones, and passes over the data per filter.
+#: Dimensions up to which the covariance is formed.
+SQUARE = 512
+#: Directions iterated beside the wanted ones, and products with the covariance per filter.
 GUARD, DEGREE = 28, 10
 #: Largest part of the first eigenvalue that the covariance may leave of a component.
 TOLERANCE = 1e-13
@@ -46,7 +49,7 @@ def _rows(vectors: pa.Array) -> np.ndarray:
 
 
 def covariance_product(vectors: DataFrame, n: int, mean: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    """A function that multiplies a block of directions with the covariance of ``vectors`` (``x``) in one pass over them."""
+    """A function that multiplies a block of directions with the covariance of ``vectors`` (``x``); see ``SQUARE`` for its passes over them."""
 
     def product(block: np.ndarray) -> np.ndarray:
         def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +65,10 @@ def covariance_product(vectors: DataFrame, n: int, mean: np.ndarray) -> Callable
             out[cell] = part
         return out.reshape(block.shape) / n
 
-    return product
+    if len(mean) > SQUARE:
+        return product
+    covariance = product(np.eye(len(mean)))
+    return lambda block: covariance @ block
 
 
 def filtered(product: Callable[[np.ndarray], np.ndarray], block: np.ndarray, bound: float, degree: int) -> np.ndarray:

@@ -86,6 +86,18 @@ def test_whitened_components_are_exact(spark, dimensions, rows):
     assert whitening.fit(df.where("x is null")) is None
 
 
+@pytest.mark.parametrize("square,most", [(512, 1), (0, 10_000)])
+def test_only_wide_vectors_are_passed_over_again(spark, monkeypatch, square, most):
+    x = np.random.default_rng(6).integers(-90, 90, (400, 40))
+    df = spark.createDataFrame([(v,) for v in x.tolist()], "x array<long>")
+    passes, run = [], type(df).mapInArrow
+    monkeypatch.setattr(type(df), "mapInArrow", lambda *args, **kwargs: passes.append(1) or run(*args, **kwargs))
+    monkeypatch.setattr(whitening, "SQUARE", square, raising=False)
+    model = whitening.fit(df)
+    assert np.allclose(model.eigenvalues, np.linalg.eigvalsh(np.cov(x.T, bias=True))[::-1][:4])
+    assert len(passes) <= most
+
+
 def test_similar_documents_share_a_group(spark):
     rng = random.Random(5)
     vocabulary = [f"w{i}" for i in range(400)]
